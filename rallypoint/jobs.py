@@ -8,6 +8,7 @@ the session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rallypoint.operators import integrity
 from rallypoint.plans import competitions as comp
@@ -175,3 +176,104 @@ def stored_reference_orphans(spark, location):
 def namesake_report(spark, location):
     configure(spark)
     return integrity.namesake_report(read_tables(spark, location))
+
+
+# feed documents
+
+def _docs(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct feed documents decoded once (kept for the later steps of the same job)."""
+    from pyspark import StorageLevel
+
+    from rallypoint.operators.feeds import parse_documents
+    configure(spark)
+    raw = spark.read.parquet(f"{location}/feed_documents.parquet")
+    return parse_documents(raw).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def parse_feed_documents(spark, location):
+    return _docs(spark, location).select("document_id", "batch_id", "feed", "fetched_at", "status",
+                                         "body_chars")
+
+
+def feed_lists(spark, location):
+    from rallypoint.operators import feeds
+    return feeds.feed_lists(_docs(spark, location))
+
+
+def explode_category_competitions(spark, location):
+    from rallypoint.operators import feeds
+    return feeds.explode_category_competitions(_docs(spark, location))
+
+
+def explode_complex_venues(spark, location):
+    from rallypoint.operators import feeds
+    return feeds.explode_complex_venues(_docs(spark, location))
+
+
+def split_ranking_items(spark, location):
+    from rallypoint.operators import feeds
+    return feeds.split_ranking_items(_docs(spark, location))
+
+
+def normalize_categories(spark, location):
+    from rallypoint.operators import feeds
+    return feeds.category_rows(_docs(spark, location)).select(
+        "document_id", F.col("item_pos").cast("int"), "category_id", "category_name")
+
+
+def normalize_competitions(spark, location):
+    from rallypoint.operators import feeds
+    return feeds.competition_rows(_docs(spark, location)).select(
+        "document_id", "branch", F.col("outer_pos").cast("int"), F.col("item_pos").cast("int"),
+        "competition_id", "competition_name", "parent_id", "type", "gender", "category_id")
+
+
+def normalize_complexes(spark, location):
+    from rallypoint.operators import feeds
+    return feeds.complex_rows(_docs(spark, location)).select(
+        "document_id", F.col("item_pos").cast("int"), "complex_id", "complex_name")
+
+
+def normalize_venues(spark, location):
+    from rallypoint.operators import feeds
+    return feeds.venue_rows(_docs(spark, location)).select(
+        "document_id", F.col("complex_pos").cast("int"), F.col("item_pos").cast("int"), "venue_id",
+        "venue_name", "city_name", "country_name", "country_code", "timezone", "complex_id")
+
+
+def normalize_competitors(spark, location):
+    from rallypoint.operators import feeds
+    return feeds.competitor_rows(_docs(spark, location)).select(
+        "document_id", F.col("item_pos").cast("int"), "competitor_id", "name", "country",
+        "country_code", "abbreviation")
+
+
+def normalize_rankings(spark, location):
+    from rallypoint.operators import feeds
+    return feeds.ranking_rows(_docs(spark, location)).select(
+        "document_id", F.col("item_pos").cast("int"), "rank_pos", "movement", "points",
+        "competitions_played", "competitor_id", "ranking_date",
+        feeds.bad_columns("competitor_rankings").alias("bad_columns"))
+
+
+def check_required_columns(spark, location):
+    from rallypoint.operators import checks
+    return checks.check_required_columns(_docs(spark, location))
+
+
+def conform_types_and_lengths(spark, location):
+    from rallypoint.operators import checks
+    return checks.conform_types_and_lengths(_docs(spark, location))
+
+
+def check_references(spark, location):
+    from rallypoint.operators import checks, feeds
+    docs = _docs(spark, location)
+    rows = {t: fn(docs) for t, fn in feeds.ROWS.items()}
+    stored = read_tables(spark, location, ("categories", "competitions", "complexes", "competitors"))
+    return checks.reference_violations(rows, stored)
+
+
+def feed_key_usage(spark, location):
+    from rallypoint.operators import checks
+    return checks.feed_key_usage(_docs(spark, location))
