@@ -277,3 +277,86 @@ def check_references(spark, location):
 def feed_key_usage(spark, location):
     from rallypoint.operators import checks
     return checks.feed_key_usage(_docs(spark, location))
+
+
+# merges and loads (each run writes under a fresh folder of the shared folder)
+
+def _feed_documents(spark: SparkSession, location: str) -> DataFrame:
+    configure(spark)
+    return spark.read.parquet(f"{location}/feed_documents.parquet")
+
+
+def _store(spark: SparkSession, location: str, label: str):
+    from rallypoint.session import new_run_dir
+    from rallypoint.sources.tables import TableStore
+    return TableStore(spark, new_run_dir(spark, label), base=location)
+
+
+def latest_by_key(spark, location):
+    from rallypoint.plans.loads import FeedBatch, latest_competitions
+    batch = FeedBatch(_feed_documents(spark, location))
+    return latest_competitions(batch.rows("competitions"))
+
+
+def upsert_by_key(spark, location):
+    from rallypoint.plans.loads import FeedBatch, upsert_complexes
+    store = _store(spark, location, "upsert-complexes")
+    batch = FeedBatch(_feed_documents(spark, location))
+    merged = upsert_complexes(batch.rows("complexes"), store.read("complexes"))
+    store.write("complexes", merged, "upsert")
+    store.commit("upsert", tables=["complexes"])
+    return store.read("complexes")
+
+
+def append_rankings_with_ids(spark, location):
+    from rallypoint.plans.loads import FeedBatch, append_rankings_with_ids as append
+    batch = FeedBatch(_feed_documents(spark, location))
+    return append(batch.rows("competitor_rankings"), read_table(spark, location, "competitor_rankings"))
+
+
+def _load(spark, location, tables, result_table):
+    from rallypoint.operators.feeds import COMPETITIONS_FEED
+    from rallypoint.plans.loads import FeedBatch, load_feed
+    store = _store(spark, location, f"load-{result_table}")
+    batch = FeedBatch(_feed_documents(spark, location))
+    load_feed(store, batch, COMPETITIONS_FEED, "load", tables=tables)
+    return store.read(result_table)
+
+
+def load_categories_feed(spark, location):
+    return _load(spark, location, ("categories",), "categories")
+
+
+def load_competitions_feed(spark, location):
+    return _load(spark, location, ("categories", "competitions"), "competitions")
+
+
+def load_complexes_feed(spark, location):
+    return _load(spark, location, ("complexes", "venues"), "venues")
+
+
+def load_competitors_feed(spark, location):
+    return _load(spark, location, ("competitors",), "competitors")
+
+
+def load_rankings_feed(spark, location):
+    return _load(spark, location, ("competitors", "competitor_rankings"), "competitor_rankings")
+
+
+def load_all_feeds(spark, location):
+    from rallypoint.plans.loads import load_all
+    store = _store(spark, location, "load-all")
+    return load_all(store, _feed_documents(spark, location))
+
+
+def resume_load_after_stop(spark, location):
+    """Load batch by batch, stop half-way with the next batch half written, then start
+    again over all batches (the loaded ones re-sent); returns the final rankings."""
+    from rallypoint.plans.loads import load_batches
+    store = _store(spark, location, "resume")
+    docs = _feed_documents(spark, location)
+    batches = docs.select("batch_id").distinct().count()
+    half = max(batches // 2, 1)
+    load_batches(store, docs, stop_after=half, leave_partial=True, batches_per_commit=half)
+    load_batches(store, docs, batches_per_commit=batches)
+    return store.read("competitor_rankings")

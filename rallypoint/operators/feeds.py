@@ -78,7 +78,9 @@ def feed_lists(parsed: DataFrame) -> DataFrame:
 def _items(docs: DataFrame, list_name: str) -> DataFrame:
     """One row per object element of a document's chosen item list, with its path."""
     arr, src = J.first_nonempty_array(F.col("doc"), LIST_KEYS[list_name])
-    exploded = docs.select(*DOC_COLUMNS, src.alias("_key"), F.posexplode(arr).alias("item_pos", "item"))
+    # choose the list and its key once per document, before the explode
+    chosen = docs.select(*DOC_COLUMNS, src.alias("_key"), arr.alias("_list"))
+    exploded = chosen.select(*DOC_COLUMNS, "_key", F.posexplode("_list").alias("item_pos", "item"))
     return (exploded.filter(J.kind(F.col("item")) == J.OBJECT)
             .withColumn("path", F.format_string("$.%s[%d]", F.col("_key"), F.col("item_pos")))
             .drop("_key"))

@@ -66,16 +66,19 @@ def create_missing_tables(spark: SparkSession, location: str) -> DataFrame:
     return meta.join(counts, "table_name").select("table_name", "existed", "columns", "rows")
 
 
-_VERSION = re.compile(r"^v=(\d+)(?:-.*)?$")
+_VERSION = re.compile(r"^v=(\d+)-(.+)$")
 
 
 class TableStore:
     """Versioned table folders under ``root``, seeded from a base location.
 
-    ``root/{table}/v=000007-{tag}`` holds one full version of an upserted table;
-    ``root/{table}/v=...`` folders of an append-only table each hold new rows only.
-    Tables without any version are read from ``base`` (a folder of
-    ``{table}.parquet`` files) or are empty.
+    ``root/{table}/v=00000007-{tag}`` holds one full version of an upserted table, or
+    the new rows of an append-only table (rankings, whose new rows also keep their
+    ``document_id`` so the store knows which documents were appended). A version is
+    visible only once its tag is committed (``root/_commits/{tag}``), so a load that
+    stops part-way leaves no trace, and several tables can be committed together.
+    Tables without a visible version are read from ``base`` (a folder of
+    ``{table}.parquet`` files) or are empty. One writer at a time is assumed.
     """
 
     APPEND_ONLY = frozenset({"competitor_rankings"})
@@ -85,12 +88,39 @@ class TableStore:
         self.root = root.rstrip("/")
         self.base = base
 
-    def _versions(self, name: str) -> list[tuple[int, str]]:
+    # commits
+
+    def committed_tags(self) -> set[str]:
+        d = f"{self.root}/_commits"
+        return {t for t in files.list_dirs(self.spark, d) if files.is_committed(self.spark, f"{d}/{t}")}
+
+    def commit(self, tag: str, batch_ids=(), tables=()) -> None:
+        """Make every version written under ``tag`` visible at once."""
+        info = self.spark.createDataFrame(
+            [(tag, list(batch_ids), list(tables))], "tag string, batch_ids array<bigint>, tables array<string>")
+        info.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_commits/{tag}")
+
+    def committed_batches(self) -> set[int]:
+        tags = self.committed_tags()
+        if not tags:
+            return set()
+        rows = self.spark.read.parquet(*[f"{self.root}/_commits/{t}" for t in tags]).select(
+            F.explode("batch_ids").alias("b")).distinct().collect()
+        return {r.b for r in rows}
+
+    # tables
+
+    def _versions(self, name: str, committed_only: bool = True) -> list[tuple[int, str]]:
+        tags = self.committed_tags() if committed_only else None
         out = []
         for d in files.list_dirs(self.spark, f"{self.root}/{name}"):
             m = _VERSION.match(d)
-            if m and files.is_committed(self.spark, f"{self.root}/{name}/{d}"):
-                out.append((int(m.group(1)), d))
+            if not m:
+                continue
+            if tags is not None and (m.group(2) not in tags
+                                     or not files.is_committed(self.spark, f"{self.root}/{name}/{d}")):
+                continue
+            out.append((int(m.group(1)), d))
         return sorted(out)
 
     def _base(self, name: str) -> DataFrame:
@@ -98,35 +128,50 @@ class TableStore:
             return read_table(self.spark, self.base, name)
         return empty_table(self.spark, name)
 
+    def _deltas(self, name: str) -> DataFrame | None:
+        paths = [f"{self.root}/{name}/{d}" for _, d in self._versions(name)]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def read(self, name: str) -> DataFrame:
-        versions = self._versions(name)
         if name in self.APPEND_ONLY:
-            paths = [f"{self.root}/{name}/{d}" for _, d in versions]
-            df = self._base(name)
-            if paths:
-                df = df.unionByName(conform_schema(self.spark.read.parquet(*paths), name))
-            return df
+            df, deltas = self._base(name), self._deltas(name)
+            return df if deltas is None else df.unionByName(conform_schema(deltas, name))
+        versions = self._versions(name)
         if not versions:
             return self._base(name)
         return conform_schema(self.spark.read.parquet(f"{self.root}/{name}/{versions[-1][1]}"), name)
 
-    def write(self, name: str, df: DataFrame, tag: str = "") -> str:
-        """Write a new version (a full table, or new rows of an append-only table)."""
-        versions = self._versions(name)
+    def appended_documents(self, name: str = "competitor_rankings") -> DataFrame:
+        """document_id of every document whose rows an append-only table already holds."""
+        deltas = self._deltas(name)
+        if deltas is None:
+            return self.spark.createDataFrame([], "document_id bigint")
+        return deltas.select("document_id").distinct()
+
+    def write(self, name: str, df: DataFrame, tag: str) -> str:
+        """Write a new, not yet visible version: a full table, or new rows of an append-only table."""
+        versions = self._versions(name, committed_only=False)
         number = versions[-1][0] + 1 if versions else 1
-        path = f"{self.root}/{name}/v={number:08d}" + (f"-{tag}" if tag else "")
-        conform_schema(df, name).write.mode("overwrite").parquet(path)
+        path = f"{self.root}/{name}/v={number:08d}-{tag}"
+        spec = TABLES[name]
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
+        if name in self.APPEND_ONLY:
+            cols.append(F.col("document_id").cast("bigint"))
+        out = df.select(*cols)
+        out.write.mode("overwrite").parquet(path)
         return path
 
+    # side tables: rejected rows, quarantine, reports
+
     def write_side(self, name: str, df: DataFrame, tag: str) -> str:
-        """Write a side table (rejected rows, quarantine, batch log) as a new folder."""
         path = f"{self.root}/_{name}/{tag}"
         df.write.mode("overwrite").parquet(path)
         return path
 
-    def read_side(self, name: str):
-        dirs = [d for d in files.list_dirs(self.spark, f"{self.root}/_{name}")
-                if files.is_committed(self.spark, f"{self.root}/_{name}/{d}")]
+    def read_side(self, name: str) -> DataFrame | None:
+        tags = self.committed_tags()
+        d = f"{self.root}/_{name}"
+        dirs = [t for t in files.list_dirs(self.spark, d) if t in tags and files.is_committed(self.spark, f"{d}/{t}")]
         if not dirs:
             return None
-        return self.spark.read.parquet(*[f"{self.root}/_{name}/{d}" for d in dirs])
+        return self.spark.read.parquet(*[f"{d}/{t}" for t in dirs])
