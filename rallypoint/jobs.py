@@ -360,3 +360,73 @@ def resume_load_after_stop(spark, location):
     load_batches(store, docs, stop_after=half, leave_partial=True, batches_per_commit=half)
     load_batches(store, docs, batches_per_commit=batches)
     return store.read("competitor_rankings")
+
+
+# hierarchy
+
+def competition_tree_paths(spark, location):
+    from rallypoint.operators.hierarchy import competition_tree_paths as paths
+    return paths(*_t(spark, location, "competitions"))
+
+
+def competition_descendant_counts(spark, location):
+    from rallypoint.operators.hierarchy import competition_descendant_counts as counts
+    return counts(*_t(spark, location, "competitions"))
+
+
+def quarantine_orphans_until_stable(spark, location):
+    """Writes the clean competitions and the quarantined rows; returns the removals by round."""
+    from rallypoint.operators.hierarchy import quarantine_orphans
+    competitions, categories = _t(spark, location, "competitions", "categories")
+    kept, removed = quarantine_orphans(competitions, categories)
+    store = _store(spark, location, "quarantine")
+    store.write("competitions", kept, "clean")
+    store.write_side("quarantine", competitions.join(removed, "competition_id"), "clean")
+    store.commit("clean", tables=["competitions"])
+    return store.read_side("quarantine").select("competition_id", "round")
+
+
+# sketches
+
+def approx_distinct_competitors_by_week(spark, location):
+    from rallypoint.operators.sketches import approx_distinct_competitors_by_week as est
+    return est(*_t(spark, location, "competitor_rankings"))
+
+
+def approx_points_quantiles_by_week(spark, location):
+    from rallypoint.operators.sketches import approx_points_quantiles_by_week as est
+    return est(*_t(spark, location, "competitor_rankings"))
+
+
+def approx_ranked_competitors_total(spark, location):
+    from rallypoint.operators.sketches import approx_ranked_competitors_total as est
+    return est(*_t(spark, location, "competitor_rankings"))
+
+
+# fetch log
+
+def fetch_outcomes(spark, location):
+    from rallypoint.sources.fetch_log import fetch_outcomes as outcomes
+    configure(spark)
+    return outcomes(spark.read.parquet(f"{location}/fetch_attempts.parquet"))
+
+
+def late_documents(spark, location):
+    from rallypoint.sources.fetch_log import late_documents as late
+    return late(_feed_documents(spark, location))
+
+
+# tables and SQL
+
+def create_missing_tables(spark, location):
+    from rallypoint.sources.tables import create_missing_tables as create
+    configure(spark)
+    return create(spark, location)
+
+
+def run_sql_query(spark, location, sql=None, params=None):
+    from rallypoint.plans.sql import TOP_RANK_COUNTRIES_SQL, run_sql
+    configure(spark)
+    if sql is None:
+        sql, params = TOP_RANK_COUNTRIES_SQL, {"max_rank": 10}
+    return run_sql(spark, location, sql, params)
