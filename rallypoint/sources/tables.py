@@ -171,7 +171,10 @@ class TableStore:
     def read_side(self, name: str) -> DataFrame | None:
         tags = self.committed_tags()
         d = f"{self.root}/_{name}"
-        dirs = [t for t in files.list_dirs(self.spark, d) if t in tags and files.is_committed(self.spark, f"{d}/{t}")]
+        # a side folder is named by the tag of the load that wrote it, optionally with a suffix
+        dirs = [t for t in files.list_dirs(self.spark, d)
+                if any(t == tag or t.startswith(tag + "-") for tag in tags)
+                and files.is_committed(self.spark, f"{d}/{t}")]
         if not dirs:
             return None
         return self.spark.read.parquet(*[f"{d}/{t}" for t in dirs])
