@@ -430,3 +430,48 @@ def run_sql_query(spark, location, sql=None, params=None):
     if sql is None:
         sql, params = TOP_RANK_COUNTRIES_SQL, {"max_rank": 10}
     return run_sql(spark, location, sql, params)
+
+
+# streams (run to the end of the available input, then read the maintained table)
+
+def _stream_input(spark: SparkSession, location: str, table: str, run_dir: str, parts: int = 4) -> str:
+    """A copy of one table split into files by a key, so the stream sees several arrivals."""
+    path = f"{run_dir}/input/{table}"
+    spark.read.parquet(f"{location}/{table}.parquet").repartition(parts).write.parquet(path)
+    return path
+
+
+def stream_fetch_health(spark, location):
+    from rallypoint.session import new_run_dir
+    from rallypoint.streaming.jobs import read_versioned, start_fetch_health
+    configure(spark)
+    run = new_run_dir(spark, "stream-fetch-health")
+    source = _stream_input(spark, location, "fetch_attempts", run)
+    start_fetch_health(spark, source, f"{run}/health", f"{run}/checkpoint").awaitTermination()
+    return read_versioned(spark, f"{run}/health")
+
+
+def stream_latest_ranking(spark, location):
+    from rallypoint.session import new_run_dir
+    from rallypoint.streaming.jobs import read_versioned, start_latest_ranking
+    configure(spark)
+    run = new_run_dir(spark, "stream-latest-ranking")
+    source = _stream_input(spark, location, "competitor_rankings", run)
+    competitors = read_table(spark, location, "competitors")
+    start_latest_ranking(spark, source, competitors, f"{run}/latest", f"{run}/checkpoint").awaitTermination()
+    return read_versioned(spark, f"{run}/latest")
+
+
+def stream_rankings_feed_load(spark, location):
+    from rallypoint.session import new_run_dir
+    from rallypoint.sources.tables import TableStore
+    from rallypoint.streaming.jobs import start_rankings_feed_load
+    configure(spark)
+    run = new_run_dir(spark, "stream-rankings-load")
+    path = f"{run}/input/feed_documents"
+    # deliveries arrive in batch_id order, one file per group of batches
+    (spark.read.parquet(f"{location}/feed_documents.parquet").repartitionByRange(4, "batch_id")
+     .write.parquet(path))
+    store = TableStore(spark, f"{run}/store", base=location)
+    start_rankings_feed_load(spark, path, store, f"{run}/checkpoint").awaitTermination()
+    return store.read("competitor_rankings")

@@ -68,6 +68,9 @@ def create_missing_tables(spark: SparkSession, location: str) -> DataFrame:
 
 _VERSION = re.compile(r"^v=(\d+)-(.+)$")
 
+# load-order key kept beside rows merged by write order
+_ORD_TYPE = ("struct<fetched_at:timestamp,document_id:bigint,branch:int,outer:int,pos:int>")
+
 
 class TableStore:
     """Versioned table folders under ``root``, seeded from a base location.
@@ -132,14 +135,22 @@ class TableStore:
         paths = [f"{self.root}/{name}/{d}" for _, d in self._versions(name)]
         return self.spark.read.parquet(*paths) if paths else None
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, with_order: bool = False) -> DataFrame:
+        """The visible table; ``with_order`` adds the load-order key ``_ord`` of each row
+        (null for rows that no ordered write has touched)."""
         if name in self.APPEND_ONLY:
             df, deltas = self._base(name), self._deltas(name)
             return df if deltas is None else df.unionByName(conform_schema(deltas, name))
         versions = self._versions(name)
         if not versions:
-            return self._base(name)
-        return conform_schema(self.spark.read.parquet(f"{self.root}/{name}/{versions[-1][1]}"), name)
+            base = self._base(name)
+            return base.withColumn("_ord", F.lit(None).cast(_ORD_TYPE)) if with_order else base
+        raw = self.spark.read.parquet(f"{self.root}/{name}/{versions[-1][1]}")
+        out = conform_schema(raw, name)
+        if with_order:
+            order = raw["_ord"] if "_ord" in raw.columns else F.lit(None).cast(_ORD_TYPE)
+            out = raw.select(*out.columns, order.alias("_ord"))
+        return out
 
     def appended_documents(self, name: str = "competitor_rankings") -> DataFrame:
         """document_id of every document whose rows an append-only table already holds."""
@@ -148,7 +159,7 @@ class TableStore:
             return self.spark.createDataFrame([], "document_id bigint")
         return deltas.select("document_id").distinct()
 
-    def write(self, name: str, df: DataFrame, tag: str) -> str:
+    def write(self, name: str, df: DataFrame, tag: str, extra: tuple[str, ...] = ()) -> str:
         """Write a new, not yet visible version: a full table, or new rows of an append-only table."""
         versions = self._versions(name, committed_only=False)
         number = versions[-1][0] + 1 if versions else 1
@@ -157,6 +168,7 @@ class TableStore:
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
         if name in self.APPEND_ONLY:
             cols.append(F.col("document_id").cast("bigint"))
+        cols += [F.col(c) for c in extra]
         out = df.select(*cols)
         out.write.mode("overwrite").parquet(path)
         return path
