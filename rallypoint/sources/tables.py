@@ -152,6 +152,27 @@ class TableStore:
             out = raw.select(*out.columns, order.alias("_ord"))
         return out
 
+    def version_key(self, name: str) -> tuple:
+        """Identifies what ``read(name)`` returns now; it changes with every commit touching the table."""
+        return (name, tuple(d for _, d in self._versions(name)))
+
+    def cached(self, name: str) -> DataFrame:
+        """The table persisted for repeated queries, tied to its current version.
+
+        A commit that changes the table makes the next call read and cache the new
+        version and release the old one, so a cache never serves a replaced table.
+        """
+        key = self.version_key(name)
+        cache = self.__dict__.setdefault("_cache", {})
+        old = cache.get(name)
+        if old is not None and old[0] == key:
+            return old[1]
+        if old is not None:
+            old[1].unpersist()
+        df = self.read(name).persist()
+        cache[name] = (key, df)
+        return df
+
     def appended_documents(self, name: str = "competitor_rankings") -> DataFrame:
         """document_id of every document whose rows an append-only table already holds."""
         deltas = self._deltas(name)

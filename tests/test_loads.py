@@ -140,3 +140,14 @@ def test_upsert_by_key(spark, location):
               jobs.latest_by_key(spark, location).limit(0).collect()}
     assert set(stored) <= set(merged)
     assert latest == {}
+
+
+def test_cache_follows_versions(spark, small, tmp_path):
+    store = TableStore(spark, str(tmp_path / "cached"), base=small)
+    first = store.cached("categories")
+    assert store.cached("categories") is first
+    assert first.count() == 0
+    jobs_docs = spark.read.parquet(f"{small}/feed_documents.parquet")
+    load_all(store, jobs_docs)
+    again = store.cached("categories")
+    assert again is not first and again.count() == 2
