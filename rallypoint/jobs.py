@@ -187,7 +187,8 @@ def _docs(spark: SparkSession, location: str) -> DataFrame:
     from rallypoint.operators.feeds import parse_documents
     configure(spark)
     raw = spark.read.parquet(f"{location}/feed_documents.parquet")
-    return parse_documents(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    # the raw body is not needed once decoded (body_chars is kept), so it is not cached
+    return parse_documents(raw).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def parse_feed_documents(spark, location):
