@@ -21,6 +21,8 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in _SQL_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    # checkpoints (hierarchy rounds, decoded feeds, new ids) need a checkpoint folder
+    shared_dir(spark)
     return spark
 
 
@@ -31,9 +33,13 @@ def shared_dir(spark: SparkSession) -> str:
     none (a local test session) is a local folder made and registered.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        return configured.rstrip("/")
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir().rstrip("/")
     local = tempfile.mkdtemp(prefix="rallypoint-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
