@@ -1,4 +1,4 @@
-"""Analyses against their reference SQL, run by DuckDB over the same Parquet tables."""
+"""Analyses against SQL statements of their expected results, run by DuckDB over the same Parquet tables."""
 
 import decimal
 
@@ -74,7 +74,7 @@ def duck(location):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, location, duck, name):
+def test_matches_expected_sql(spark, location, duck, name):
     got = sorted((tuple(norm(x) for x in r) for r in getattr(jobs, name)(spark, location).collect()), key=repr)
     want = sorted((tuple(norm(x) for x in r) for r in duck.execute(CASES[name]).fetchall()), key=repr)
     assert got == want
