@@ -173,6 +173,16 @@ class TableStore:
         cache[name] = (key, df)
         return df
 
+    def max_value(self, name: str, column: str) -> int | None:
+        """The greatest value of a column of an append-only table (one column is read)."""
+        sources = [self._base(name)]
+        deltas = self._deltas(name)
+        if deltas is not None:
+            sources.append(deltas)
+        values = [s.agg(F.max(column)).first()[0] for s in sources]
+        values = [v for v in values if v is not None]
+        return max(values) if values else None
+
     def appended_documents(self, name: str = "competitor_rankings") -> DataFrame:
         """document_id of every document whose rows an append-only table already holds."""
         deltas = self._deltas(name)
