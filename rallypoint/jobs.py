@@ -476,3 +476,8 @@ def stream_rankings_feed_load(spark, location):
     store = TableStore(spark, f"{run}/store", base=location)
     start_rankings_feed_load(spark, path, store, f"{run}/checkpoint").awaitTermination()
     return store.read("competitor_rankings")
+
+
+def feed_violation_summary(spark, location):
+    from rallypoint.operators import checks
+    return checks.feed_violation_summary(_docs(spark, location))

@@ -128,3 +128,14 @@ def feed_key_usage(docs: DataFrame) -> DataFrame:
         parts.append(ROWS[table](docs).select(F.lit(table).alias("table_name"),
                                               F.explode(pairs).alias("_p")).select("table_name", "_p.*"))
     return _union(parts).groupBy("table_name", "field", "source").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def feed_violation_summary(docs: DataFrame) -> DataFrame:
+    """Per table, rule and column: violations found in the feed and documents affected.
+
+    A monitoring view of feed quality: which entity kind breaks which rule how often,
+    and how many documents a strict load would reject because of it.
+    """
+    parts = [violations(ROWS[t](docs), t) for t in ROWS]
+    return _union(parts).groupBy("table_name", "rule", "column_name").agg(
+        F.count(F.lit(1)).alias("violations"), F.count_distinct("document_id").alias("documents"))

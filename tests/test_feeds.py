@@ -136,3 +136,16 @@ def test_split_and_explode(spark, location, docs):
     assert sum(venues.values()) == len(R.rows(docs, "venues"))
     nested = as_set(jobs.explode_category_competitions(spark, location))
     assert sum(nested.values()) == sum(1 for r in R.rows(docs, "competitions") if r["branch"] == "nested")
+
+
+def test_feed_violation_summary(spark, location, docs):
+    hits = collections.defaultdict(lambda: [0, set()])
+    for table in R.SPECS:
+        for doc_id, path, column, rule in R.violations(R.rows(docs, table), table):
+            h = hits[(table, rule, column)]
+            h[0] += 1
+            h[1].add(doc_id)
+    want = {k: (v[0], len(v[1])) for k, v in hits.items()}
+    got = {(r.table_name, r.rule, r.column_name): (r.violations, r.documents)
+           for r in jobs.feed_violation_summary(spark, location).collect()}
+    assert got == want
