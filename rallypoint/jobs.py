@@ -180,15 +180,19 @@ def namesake_report(spark, location):
 
 # feed documents
 
-def _docs(spark: SparkSession, location: str) -> DataFrame:
-    """Distinct feed documents decoded once (kept for the later steps of the same job)."""
-    from pyspark import StorageLevel
-
+def _docs(spark: SparkSession, location: str, reuse: bool = False) -> DataFrame:
+    """Distinct feed documents, decoded once.
+
+    A job that reads the documents once decodes them in the same pass. A job that
+    reads them several times (``reuse``) checkpoints the decoded documents to the
+    shared folder first, so each body is parsed once and nothing stays cached in
+    executor memory afterwards. The raw body is dropped after decoding (its length is kept).
+    """
     from rallypoint.operators.feeds import parse_documents
     configure(spark)
     raw = spark.read.parquet(f"{location}/feed_documents.parquet")
-    # the raw body is not needed once decoded (body_chars is kept), so it is not cached
-    return parse_documents(raw).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
+    docs = parse_documents(raw).drop("body")
+    return docs.checkpoint(eager=True) if reuse else docs
 
 
 def parse_feed_documents(spark, location):
@@ -259,17 +263,17 @@ def normalize_rankings(spark, location):
 
 def check_required_columns(spark, location):
     from rallypoint.operators import checks
-    return checks.check_required_columns(_docs(spark, location))
+    return checks.check_required_columns(_docs(spark, location, reuse=True))
 
 
 def conform_types_and_lengths(spark, location):
     from rallypoint.operators import checks
-    return checks.conform_types_and_lengths(_docs(spark, location))
+    return checks.conform_types_and_lengths(_docs(spark, location, reuse=True))
 
 
 def check_references(spark, location):
     from rallypoint.operators import checks, feeds
-    docs = _docs(spark, location)
+    docs = _docs(spark, location, reuse=True)
     rows = {t: fn(docs) for t, fn in feeds.ROWS.items()}
     stored = read_tables(spark, location, ("categories", "competitions", "complexes", "competitors"))
     return checks.reference_violations(rows, stored)
@@ -277,7 +281,7 @@ def check_references(spark, location):
 
 def feed_key_usage(spark, location):
     from rallypoint.operators import checks
-    return checks.feed_key_usage(_docs(spark, location))
+    return checks.feed_key_usage(_docs(spark, location, reuse=True))
 
 
 # merges and loads (each run writes under a fresh folder of the shared folder)
@@ -480,4 +484,4 @@ def stream_rankings_feed_load(spark, location):
 
 def feed_violation_summary(spark, location):
     from rallypoint.operators import checks
-    return checks.feed_violation_summary(_docs(spark, location))
+    return checks.feed_violation_summary(_docs(spark, location, reuse=True))
