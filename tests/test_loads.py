@@ -151,3 +151,15 @@ def test_cache_follows_versions(spark, small, tmp_path):
     load_all(store, jobs_docs)
     again = store.cached("categories")
     assert again is not first and again.count() == 2
+
+
+def test_quarantine_mode_loads_good_rows(spark, small, tmp_path):
+    from rallypoint.operators.feeds import RANKINGS_FEED
+    from rallypoint.plans.loads import QUARANTINE, load_feed
+    store = TableStore(spark, str(tmp_path / "q"), base=small)
+    batch = FeedBatch(spark.read.parquet(f"{small}/feed_documents.parquet"))
+    load_feed(store, batch, RANKINGS_FEED, "q", on_violation=QUARANTINE)
+    ranks = store.read("competitor_rankings").collect()
+    # the bad document's two items both break a rule, so only the good document's four rows load
+    assert len(ranks) == 4
+    assert {r.competitor_id for r in store.read("competitors").collect()} == {"p1", "p2", "p3"}
