@@ -338,13 +338,27 @@ def category_rows(docs: DataFrame) -> DataFrame:
     return rows.withColumn("_ord", _order(F.lit(0), F.lit(None)))
 
 
-def competition_rows(docs: DataFrame) -> DataFrame:
-    """Nested competitions (branch 'nested') then top-level ones (branch 'top'), in load order."""
-    nested = (nested_competition_items(docs).drop("_parent")
+def _enclosing_id(items: DataFrame, spec_field: Field, inherit: bool) -> DataFrame:
+    """Keep the enclosing item's id (when inheriting) and drop the enclosing item itself."""
+    value = _field_value(F.col("_parent"), spec_field) if inherit else F.lit(None).cast("string")
+    return items.withColumn("_enclosing_id", value).drop("_parent")
+
+
+def _inherit(rows: DataFrame, column: str) -> DataFrame:
+    return rows.withColumn(column, F.coalesce(F.col(column), F.col("_enclosing_id"))).drop("_enclosing_id")
+
+
+def competition_rows(docs: DataFrame, inherit_parent_id: bool = False) -> DataFrame:
+    """Nested competitions (branch 'nested') then top-level ones (branch 'top'), in load order.
+
+    A nested competition does not take its enclosing category's id unless
+    ``inherit_parent_id`` is set; then a missing category_id is filled from it.
+    """
+    nested = (_enclosing_id(nested_competition_items(docs), CATEGORY_SPEC[0], inherit_parent_id)
               .withColumn("branch", F.lit("nested")))
     top = (top_competition_items(docs).withColumn("outer_pos", F.lit(None).cast("int"))
-           .withColumn("branch", F.lit("top")))
-    rows = normalize(nested.unionByName(top), "competitions")
+           .withColumn("_enclosing_id", F.lit(None).cast("string")).withColumn("branch", F.lit("top")))
+    rows = _inherit(normalize(nested.unionByName(top), "competitions"), "category_id")
     return rows.withColumn("_ord", _order(F.when(F.col("branch") == "nested", 0).otherwise(1),
                                           F.col("outer_pos")))
 
@@ -353,8 +367,10 @@ def complex_rows(docs: DataFrame) -> DataFrame:
     return normalize(complex_items(docs), "complexes").withColumn("_ord", _order(F.lit(0), F.lit(None)))
 
 
-def venue_rows(docs: DataFrame) -> DataFrame:
-    rows = normalize(venue_items(docs).drop("_parent"), "venues")
+def venue_rows(docs: DataFrame, inherit_parent_id: bool = False) -> DataFrame:
+    """Venues of every complex; ``inherit_parent_id`` fills a missing complex_id from the complex."""
+    items = _enclosing_id(venue_items(docs), COMPLEX_SPEC[0], inherit_parent_id)
+    rows = _inherit(normalize(items, "venues"), "complex_id")
     return rows.withColumn("_ord", _order(F.lit(0), F.col("complex_pos")))
 
 

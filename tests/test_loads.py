@@ -163,3 +163,30 @@ def test_quarantine_mode_loads_good_rows(spark, small, tmp_path):
     # the bad document's two items both break a rule, so only the good document's four rows load
     assert len(ranks) == 4
     assert {r.competitor_id for r in store.read("competitors").collect()} == {"p1", "p2", "p3"}
+
+
+def test_inherit_parent_id_option(spark, small):
+    from rallypoint.operators.feeds import competition_rows, parse_documents, venue_rows
+    docs = parse_documents(spark.read.parquet(f"{small}/feed_documents.parquet"))
+    plain = {r.competition_id: r.category_id for r in competition_rows(docs).collect()}
+    filled = {r.competition_id: r.category_id for r in competition_rows(docs, inherit_parent_id=True).collect()
+              if r.branch == "nested"}
+    assert plain["c2"] is None and filled["c2"] == "cat:1"
+    venues = {r.venue_id: r.complex_id for r in venue_rows(docs, inherit_parent_id=True).collect()}
+    assert venues["v3"] == "x1"
+
+
+def test_quarantine_keeps_good_rows_of_a_bad_document(spark, tmp_path):
+    from rallypoint.operators.feeds import RANKINGS_FEED
+    from rallypoint.plans.loads import QUARANTINE, REJECT, load_feed
+    # made-up document: one good item, one item whose points cannot be converted
+    doc = {"rankings": [{"rank": 1, "points": 10, "competitor_id": "p1"},
+                        {"rank": 2, "points": "many", "competitor_id": "p2"}]}
+    path = write_location(spark, str(tmp_path / "mixed"), [(1, "doubles_rankings", doc)])
+    counts = {}
+    for mode in (REJECT, QUARANTINE):
+        store = TableStore(spark, str(tmp_path / mode), base=path)
+        load_feed(store, FeedBatch(spark.read.parquet(f"{path}/feed_documents.parquet")), RANKINGS_FEED, mode,
+                  on_violation=mode)
+        counts[mode] = [r.competitor_id for r in store.read("competitor_rankings").collect()]
+    assert counts == {REJECT: [], QUARANTINE: ["p1"]}
