@@ -57,7 +57,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     texts = source.select(F.xxhash64("text").alias("text_id"), "text").join(wanted, "text_id", "left_semi")
     signed = rows.select("text_id", "signature").join(wanted, "text_id", "left_semi").dropDuplicates(["text_id"])
     items = texts.dropDuplicates(["text_id"]).join(signed, "text_id").select(F.col("text_id").alias("id"), "signature", "text")
-    links = similar.verified_links(shared, stored(items, "similar-candidates"), _same(weigh, similarity))
+    links = similar.verified_links(shared, stored(items, "similar-candidates"), _same(weigh, similarity), SAMPLES, BAND_ROWS)
     return _classes(spark, rows.select("id", "text_id"), links).withColumnRenamed("id", id_col)
 
 

@@ -2,21 +2,26 @@
 
 Texts that share a bucket are compared with one of them, the hub, and never with each
 other, so a bucket of n texts costs n - 1 comparisons. Two texts that are both unlike
-their hub may still be alike. They then have the same signature values where they
-differ from the hub, so each such value makes a new, smaller bucket for the next round.
-The search ends when no new pair is left.
+their hub may still be alike. The next round deals the signature values into other bands,
+and puts texts into a new, smaller bucket for each band in which they agree with each other
+but not with the hub. Buckets of a few texts are settled by comparing each two of them. The
+search ends when no other bucket is left.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A text that differs from its hub enters at most this many new buckets.
-DIFFERENCES = 16
+from rallypoint.llm.words import mix
+
+#: Buckets of up to this many texts are settled at once, with under half as many pairs for each text.
+FEW = 16
 
 Same = Callable[[pa.Array, pa.Array], "object"]
 
@@ -33,25 +38,29 @@ def shared_keys(keys: DataFrame) -> DataFrame:
 
 
 def hub_pairs(shared: DataFrame) -> DataFrame:
-    """Each id with the hub of each of its buckets.
+    """Pairs (id, hub) to compare; ``last`` if their bucket is settled by them.
 
     The hub is the bucket's most central text: the one that shares keys with most others.
     """
+    few = shared.where(F.col("size") <= FEW)
+    each = few.select("key", "id").join(few.select("key", F.col("id").alias("hub")), "key").where("id < hub").select("id", "hub")
+    shared = shared.where(F.col("size") > FEW)
     central = shared.groupBy("id").agg(F.sum("size").alias("central"))
     shared = shared.join(central, "id")
     hubs = shared.groupBy("key").agg(F.max(F.struct("central", "id")).alias("hub"))
-    pairs = shared.join(hubs, "key").select("id", F.col("hub.id").alias("hub"))
-    return pairs.where("id <> hub").distinct()
+    pairs = shared.join(hubs, "key").select("id", F.col("hub.id").alias("hub")).where("id <> hub")
+    pairs = each.withColumn("last", F.lit(True)).union(pairs.withColumn("last", F.lit(False)))
+    return pairs.groupBy("id", "hub").agg(F.min("last").alias("last"))
 
 
-def verified_links(shared: DataFrame, items: DataFrame, same: Same) -> DataFrame:
+def verified_links(shared: DataFrame, items: DataFrame, same: Same, samples: int, rows: int) -> DataFrame:
     """Links (a, b) between ids whose texts ``same`` accepts.
 
     ``shared`` has the first buckets (key, id, size); ``items`` the id, signature and
     text of every id in them. ``same`` takes two text columns and returns booleans.
     """
     links = tested = None
-    while True:
+    for step in itertools.count(3, 2):
         pairs = hub_pairs(shared)
         if tested is not None:
             pairs = pairs.join(tested, ["id", "hub"], "left_anti")
@@ -59,37 +68,45 @@ def verified_links(shared: DataFrame, items: DataFrame, same: Same) -> DataFrame
         judged = (
             pairs.join(items, "id")
             .join(hub, "hub")
-            .mapInArrow(_judge(same), "id long, hub long, same boolean, signature array<int>, hub_signature array<int>")
-            .select("id", "hub", "same", _differences().alias("keys"))
+            .mapInArrow(_judge(same, step, samples, rows), "id long, hub long, last boolean, same boolean, keys array<long>")
             .checkpoint()
         )
         found = judged.where("same").select(F.col("id").alias("a"), F.col("hub").alias("b"))
         links = found if links is None else links.union(found)
-        if judged.isEmpty():
-            return links
         done = judged.select("id", "hub").union(judged.select(F.col("hub").alias("id"), F.col("id").alias("hub")))
         tested = done if tested is None else tested.union(done)
-        keys = judged.select("id", "same", F.explode("keys").alias("key")).groupBy("key", "id").agg(F.min("same").alias("same"))
+        keys = judged.where("NOT last").select("id", "same", F.explode("keys").alias("key")).groupBy("key", "id").agg(F.min("same").alias("same"))
         size = keys.groupBy("key").agg(F.count("*").alias("size"), F.min("same").alias("linked")).where("size > 1 AND NOT linked")
         shared = keys.join(size, "key").select("key", "id", "size").checkpoint()
+        if shared.isEmpty():
+            return links
 
 
-def _differences() -> Column:
-    """Keys of the first signature values in which a text differs from its hub."""
-    at = F.filter(
-        F.sequence(F.lit(1), F.size("signature")),
-        lambda i: F.element_at("signature", i) != F.element_at("hub_signature", i),
-    )
-    return F.transform(F.slice(at, 1, DIFFERENCES), lambda i: F.xxhash64("hub", i, F.element_at("signature", i)))
+def _judge(same: Same, step: int, samples: int, rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    # an odd step visits each of 2**n values once
+    order = np.arange(samples) * step % samples
 
+    def bands(signature: pa.ListArray) -> np.ndarray:
+        values = signature.flatten().to_numpy().astype(np.int64).view(np.uint64).reshape(-1, samples)[:, order]
+        keys = np.zeros((len(values), samples // rows), np.uint64)
+        for k in range(rows):
+            keys = mix(keys ^ values[:, k : samples // rows * rows : rows], k)
+        return mix(keys ^ np.arange(samples // rows, dtype=np.uint64), step)
 
-def _judge(same: Same) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = ["id", "hub", "signature", "hub_signature"]
-            columns = {name: batch.column(name) for name in kept}
-            columns["same"] = pa.array(same(batch.column("text"), batch.column("hub_text")), pa.bool_())
-            order = ["id", "hub", "same", "signature", "hub_signature"]
-            yield pa.RecordBatch.from_arrays([columns[n] for n in order], order)
+            own, hubs = bands(batch.column("signature")), bands(batch.column("hub_signature"))
+            differ = own != hubs
+            hub = batch.column("hub").to_numpy().view(np.uint64)
+            keys = mix(own ^ mix(hub)[:, None])[differ].view(np.int64)
+            ends = np.concatenate([[0], np.cumsum(differ.sum(1))])
+            columns = {
+                "id": batch.column("id"),
+                "hub": batch.column("hub"),
+                "last": batch.column("last"),
+                "same": pa.array(same(batch.column("text"), batch.column("hub_text")), pa.bool_()),
+                "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys)),
+            }
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     return run
