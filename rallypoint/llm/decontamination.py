@@ -53,7 +53,7 @@ def contained_items(
     document has. Returns the document's id, the item's id and ``containment``, one row per
     document row and item. Items without words, and null texts, match nothing; an item of one to
     four words matches only a document of the same words.
-    """
+    """
     text_session(documents)
     item_type = benchmark.schema[item_col].dataType.simpleString()
     found = None
@@ -175,7 +175,7 @@ def _contained(text: pa.Array, block: Block, containment: float) -> tuple[np.nda
     pairs = pairs[counts >= block.needed[pairs[:, 1]]]
     share = np.array([
         np.isin(block.shingles[block.first[i] : block.first[i + 1]], hashes[first[d] : first[d + 1]]).mean() for d, i in pairs.tolist()
-    ], np.float64)
+    ], np.float64)
     pairs, share = pairs[share >= containment], share[share >= containment]
     return pairs[:, 0], pairs[:, 1], share
 

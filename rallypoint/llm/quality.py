@@ -99,7 +99,7 @@ def _features(counts: dict[str, np.ndarray]) -> np.ndarray:
         np.log1p(counts["n_words"]), counts["word_chars"] / n, counts["n_symbols"] / n, counts["n_dup_lines"] / np.maximum(counts["n_lines"], 1),
         counts["n_repeat_words"] / n, n / np.maximum(counts["n_lines"], 1), counts["n_upper"] / size, counts["n_digits"] / size,
         counts["n_marks"] / n, counts["n_distinct_words"] / n,
-    ])
+    ])
 
 
 def text_counts(column: pa.Array) -> dict[str, np.ndarray]:

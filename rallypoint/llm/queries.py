@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rallypoint.llm import decontamination, mixing, near_duplicates, quality, sharding
+from rallypoint.llm import decontamination, mixing, near_duplicates, quality, repeated_spans, sharding, token_counts
 
 SHARDS = 16
 #: Token weights of the training mix; sources and topics not named keep their proportions.
@@ -31,7 +33,7 @@ def shards_of(docs: DataFrame) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
-    )
+    )
 
 
 def contaminated_documents(spark: SparkSession, location: str) -> DataFrame:
@@ -55,3 +57,14 @@ def document_quality(spark: SparkSession, location: str) -> DataFrame:
 def document_classes(spark: SparkSession, location: str) -> DataFrame:
     """Every document's class of near-duplicates."""
     return near_duplicates.near_duplicates(documents(spark, location))
+
+
+def documents_without_repeats(spark: SparkSession, location: str) -> DataFrame:
+    """What is left of every document without byte strings that occur earlier in the corpus."""
+    return repeated_spans.remove_repeats(documents(spark, location)).drop("kept")
+
+
+def document_tokens(spark: SparkSession, location: str, ranks: str | None = None) -> DataFrame:
+    """Every document's greedy token count; ``ranks`` is a rank file, by default one of ``TOKENIZER_DIR``."""
+    ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return token_counts.count_tokens(documents(spark, location), token_counts.read_ranks(ranks))

@@ -38,7 +38,7 @@ def shard_documents(
     as rows of equal metadata, even equal rows, are split too. Returns the id, ``size``,
     ``text_crc32`` (0 for a null text), ``shard`` and ``slot``, which counts from 0 in each shard.
     With fewer documents than shards some shards stay empty.
-    """
+    """
     text_session(documents)
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + 1
     coordinates = {"d0": _place(F.log2(size.cast("double")) / 64), "d1": _hashed(F.col(id_col))}
