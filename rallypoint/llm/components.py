@@ -22,8 +22,8 @@ def components(links: DataFrame) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    seen = _digest(edges)
-    while True:
+    # done when every link leads to a root, that is, when no root has a link to a smaller id
+    while not edges.join(edges.select(F.col("id").alias("root")), "root", "left_semi").isEmpty() or _forked(edges):
         both = edges.union(edges.select("root", "id"))
         low = both.groupBy("id").agg(F.min("root").alias("low")).select("id", F.least("id", "low").alias("low"))
         edges = both.join(low, "id").where("root > id").select(F.col("root").alias("id"), F.col("low").alias("root"))
@@ -31,11 +31,9 @@ def components(links: DataFrame) -> DataFrame:
         low = edges.groupBy("id").agg(F.min("root").alias("low"))
         rest = edges.join(low, "id").where("root <> low").select(F.col("root").alias("id"), F.col("low").alias("root"))
         edges = low.select("id", F.col("low").alias("root")).union(rest).distinct().checkpoint()
-        now = _digest(edges)
-        if now == seen:
-            return edges
-        seen = now
+    return edges
 
 
-def _digest(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("id", "root") % 1_000_000_007)).first())
+def _forked(edges: DataFrame) -> bool:
+    """Whether an id has links to several roots."""
+    return not edges.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").isEmpty()

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rallypoint.llm import decontamination, mixing, near_duplicates, quality, repeated_spans, sharding, token_counts
+from rallypoint.llm import decontamination, languages, mixing, near_duplicates, quality, repeated_spans, sharding, similar_lines, token_counts
 
 SHARDS = 16
 #: Token weights of the training mix; sources and topics not named keep their proportions.
@@ -68,3 +68,13 @@ def document_tokens(spark: SparkSession, location: str, ranks: str | None = None
     """Every document's greedy token count; ``ranks`` is a rank file, by default one of ``TOKENIZER_DIR``."""
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return token_counts.count_tokens(documents(spark, location), token_counts.read_ranks(ranks))
+
+
+def page_languages(spark: SparkSession, location: str) -> DataFrame:
+    """Every page's language, with the text of documents of known language as samples."""
+    return languages.identify_languages(spark.read.parquet(f"{location}/pages.parquet"), documents(spark, location))
+
+
+def repeated_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The lines that each document repeats, exactly or nearly, from earlier ones."""
+    return similar_lines.similar_lines(documents(spark, location))

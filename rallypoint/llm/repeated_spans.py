@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rallypoint.llm.stored import stored, text_session
+from rallypoint.llm.stored import partitioned, stored, text_session
 from rallypoint.llm.words import Text, mix, slices, span_hashes, text_bytes
 
 LENGTH, ANCHOR, HALF = 100, 32, 64
@@ -41,50 +41,46 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     spark = text_session(documents)
     source = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    kind = source.schema["id"].dataType.simpleString()
     source = source.withColumn("text_id", F.xxhash64("text"))
-    texts = source.groupBy("text_id").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-    texts = stored(texts, "repeat-texts")
-    marked = spark.sparkContext.broadcast(_repeated_anchors(source.select("text_id", "text")))
-    kind = "text_id long, place int, low int, high int, anchor long, around long, bytes binary"
-    places = stored(source.select("text_id", "text").mapInArrow(_candidates(marked), kind), "repeat-places")
-    places = places.join(texts.select("text_id", "first_id"), "text_id")
+    texts = partitioned(source.groupBy("text_id").agg(F.min("id").alias("first_id"), F.first("text").alias("text")), "text_id", "repeat-texts")
+    marked = spark.sparkContext.broadcast(_repeated_anchors(texts.select("text")))
+    columns = f"first_id {kind}, text_id long, place int, low int, high int, anchor long, around long, bytes binary"
+    places = stored(texts.mapInArrow(_candidates(marked), columns), "repeat-places")
 
     # of equal surroundings all but the first place are repeats throughout
     order = F.struct("first_id", "text_id", "place")
     heads = stored(places.groupBy("anchor", "around").agg(F.min(order).alias("head")), "repeat-heads")
-    later = places.join(heads, ["anchor", "around"]).where(order > F.col("head"))
+    later = places.drop("bytes").join(heads, ["anchor", "around"]).where(order > F.col("head"))
     spans = later.selectExpr("text_id", "low AS begin", f"high + {LENGTH} AS end")
 
     # anchors with several surroundings: single windows may repeat
     several = heads.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    several = heads.join(several, "anchor").select("head.first_id", "head.text_id", "head.place").distinct()
-    windows = places.join(several.select("text_id", "place"), ["text_id", "place"]).dropDuplicates(["text_id", "place"])
-    windows = windows.select("first_id", "text_id", "place", "low", "high", "bytes").mapInArrow(
-        _windows, f"first_id {source.schema['id'].dataType.simpleString()}, text_id long, begin int, head long, tail long"
-    )
+    several = heads.join(several, "anchor").select("head.text_id", "head.place")
+    windows = places.select("first_id", "text_id", "place", "low", "high", "bytes").join(several, ["text_id", "place"])
+    windows = windows.mapInArrow(_windows, f"first_id {kind}, text_id long, begin int, head long, tail long")
     windows = stored(windows, "repeat-windows")
     order = F.struct("first_id", "text_id", "begin")
     firsts = windows.groupBy("head", "tail").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
     single = windows.join(firsts, ["head", "tail"]).where(order > F.col("first")).selectExpr("text_id", "begin", f"begin + {LENGTH} AS end")
 
-    runs = spans.union(single).distinct().groupBy("text_id").agg(F.collect_list(F.struct("begin", "end")).alias("runs"))
-    return _cut(source, texts, runs, id_col)
-
-
-def _cut(source: DataFrame, texts: DataFrame, runs: DataFrame, id_col: str) -> DataFrame:
-    """The texts without their repeated runs; of equal texts one keeps what is left, the others nothing."""
-    numbered = source.withColumn("row", F.monotonically_increasing_id())
-    several = texts.where("copies > 1").select("text_id", "first_id")
-    first = numbered.select("id", "text_id", "row").join(several, "text_id").where("id <=> first_id").groupBy("text_id").agg(F.min("row").alias("row"))
-    first = first.withColumn("is_first", F.lit(True))
-    copies = several.select("text_id", F.lit(True).alias("copied"))
-    facts = copies.join(runs, "text_id", "full").select("text_id", F.coalesce("copied", F.lit(False)).alias("copied"), "runs")
-    joined = numbered.join(facts, "text_id", "left").join(first, ["text_id", "row"], "left")
-    joined = joined.select("id", "text", "runs", (F.coalesce("copied", F.lit(False)) & F.col("is_first").isNull()).alias("copy"))
-    kind = source.schema["id"].dataType.simpleString()
-    return joined.mapInArrow(
-        _remaining, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-    ).withColumnRenamed("id", id_col)
+    runs = spans.union(single).groupBy("text_id").agg(F.collect_list(F.struct("begin", "end")).alias("runs"))
+    columns = f"id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+    firsts = texts.join(runs, "text_id", "left").select(F.col("first_id").alias("id"), "text", "runs").mapInArrow(_remaining, columns)
+    return firsts.union(_copies(source, texts.select("text_id", "first_id"))).withColumnRenamed("id", id_col)
+
+
+def _copies(source: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows whose text an earlier row has: nothing is left of them, unless they are too short to be removed."""
+    size = F.octet_length("text").cast("long")
+    rows = source.select("id", "text_id", size.alias("n_bytes"), F.when(size < LENGTH, F.col("text")).otherwise("").alias("kept"))
+    rows = rows.groupBy("id", "text_id", "n_bytes", "kept").agg(F.count("*").alias("n")).join(texts, "text_id")
+    rows = rows.withColumn("n", F.col("n") - F.col("id").eqNullSafe(F.col("first_id")).cast("int")).where("n > 0")
+    removed = F.when(F.col("n_bytes") < LENGTH, 0).otherwise(F.col("n_bytes"))
+    return rows.select(F.explode(F.sequence(F.lit(1), "n")), "*").select(
+        "id", "n_bytes", removed.alias("n_removed"), (removed > 0).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.col("kept").cast("binary").alias("kept"),
+    )
 
 
 def _anchors(text: Text) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -118,11 +114,9 @@ def _anchors(text: Text) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     return place[at[new]], at[new], at[last], hashes[place[at[new]]]
 
 
-def _repeated_anchors(source: DataFrame) -> np.ndarray:
-    """A bit table of the anchors that two different texts have, or one text twice."""
-    seen = source.mapInArrow(_anchor_keys, "anchor long, text int, twice int").groupBy("anchor")
-    # 32 bits tell the texts of one anchor apart well enough: a clash only loses a bit, and only if all its texts clash
-    repeated = seen.agg(F.min("text").alias("a"), F.max("text").alias("b"), F.max("twice").alias("twice")).where("a <> b OR twice = 1")
+def _repeated_anchors(texts: DataFrame) -> np.ndarray:
+    """A bit table of the anchors that occur more than once."""
+    repeated = texts.mapInArrow(_anchor_keys, "anchor long").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     part = F.shiftrightunsigned("anchor", 64 - (TABLE_PARTS.bit_length() - 1)).cast("int").alias("part")
     parts = repeated.select(part, "anchor").groupBy("part").applyInArrow(_mark, "part int, bits binary")
     size = (1 << TABLE_BITS) // 8 // TABLE_PARTS
@@ -145,15 +139,10 @@ def _cell(hashes: np.ndarray) -> np.ndarray:
 
 def _anchor_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        column, ids = batch.column("text"), batch.column("text_id").to_numpy()
+        column = batch.column("text")
         for at, to in slices(column, 1 << 19):
-            text = text_bytes(column.slice(at, to - at))
-            place, _, _, hashes = _anchors(text)
-            owner = np.searchsorted(text.offsets, place, "right") - 1
-            keys, index, counts = np.unique(np.column_stack([hashes, owner.astype(np.uint64)]), axis=0, return_index=True, return_counts=True)
-            own = ids[at + owner[index]]
-            arrays = [pa.array(keys[:, 0].view(np.int64)) if len(keys) else pa.array([], pa.int64()), pa.array((own >> 32).astype(np.int32)), pa.array((counts > 1).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(arrays, ["anchor", "text", "twice"])
+            hashes = _anchors(text_bytes(column.slice(at, to - at)))[3]
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64), pa.int64())], ["anchor"])
 
 
 def _candidates(marked) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -173,11 +162,11 @@ def _candidates(marked) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
                 around = mix(span_hashes(text, start, end) + (place - start).astype(np.uint64)) if len(place) else hashes
                 raw = text.data.tobytes()
                 arrays = [
-                    pa.array(ids[at + owner]), *(pa.array((x - base).astype(np.int32)) for x in (place, low, high)),
+                    batch.column("first_id").take(pa.array(at + owner)), pa.array(ids[at + owner]), *(pa.array((x - base).astype(np.int32)) for x in (place, low, high)),
                     pa.array(hashes.view(np.int64)), pa.array(around.view(np.int64)),
                     pa.array([raw[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)], pa.binary()),
                 ]
-                yield pa.RecordBatch.from_arrays(arrays, ["text_id", "place", "low", "high", "anchor", "around", "bytes"])
+                yield pa.RecordBatch.from_arrays(arrays, ["first_id", "text_id", "place", "low", "high", "anchor", "around", "bytes"])
 
     return run
 
@@ -199,11 +188,8 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for text, runs, copy in zip(*(batch.column(c) for c in ("text", "runs", "copy")), strict=True):
+        for text, runs in zip(batch.column("text"), batch.column("runs"), strict=True):
             data = text.as_buffer().to_pybytes()
-            if copy.as_py() and len(data) >= LENGTH:
-                out.append((len(data), len(data), 1, b""))
-                continue
             kept, at, spans = [], 0, 0
             for begin, end in sorted((r["begin"], r["end"]) for r in runs.as_py() or []):
                 if begin > at or not spans:

@@ -45,6 +45,8 @@ def hub_pairs(shared: DataFrame) -> DataFrame:
     few = shared.where(F.col("size") <= FEW)
     each = few.select("key", "id").join(few.select("key", F.col("id").alias("hub")), "key").where("id < hub").select("id", "hub")
     shared = shared.where(F.col("size") > FEW)
+    if shared.isEmpty():
+        return each.distinct().withColumn("last", F.lit(True))
     central = shared.groupBy("id").agg(F.sum("size").alias("central"))
     shared = shared.join(central, "id")
     hubs = shared.groupBy("key").agg(F.max(F.struct("central", "id")).alias("hub"))

@@ -31,3 +31,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def partitioned(df: DataFrame, key: str, label: str) -> DataFrame:
+    """``df`` stored like ``stored`` does, in buckets of ``key``: joins on it don't move these rows again."""
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    name = path.rpartition("/")[2].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(buckets, key).write.option("path", path).bucketBy(buckets, key).saveAsTable(name)
+    return spark.table(name)
