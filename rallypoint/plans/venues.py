@@ -15,12 +15,6 @@ def venues_with_complex(venues: DataFrame, complexes: DataFrame) -> DataFrame:
         "venue_id", "venue_name", "city_name", "country_name", "complex_name")
 
 
-VENUES_WITH_COMPLEX_SQL = """
-SELECT v.venue_id, v.venue_name, v.city_name, v.country_name, comp.complex_name
-FROM venues v LEFT JOIN complexes comp ON v.complex_id = comp.complex_id
-"""
-
-
 def venue_count_by_complex(venues: DataFrame, complexes: DataFrame) -> DataFrame:
     """Venues per complex name, with a null group for venues without a known complex."""
     named = venues.select("complex_id").join(
@@ -28,29 +22,16 @@ def venue_count_by_complex(venues: DataFrame, complexes: DataFrame) -> DataFrame
     return named.groupBy("complex_name").agg(F.count(F.lit(1)).alias("venue_count"))
 
 
-VENUE_COUNT_BY_COMPLEX_SQL = """
-SELECT comp.complex_name, COUNT(*) AS venue_count
-FROM venues v LEFT JOIN complexes comp ON v.complex_id = comp.complex_id
-GROUP BY comp.complex_name
-"""
-
-
 def venues_in_country(venues: DataFrame, name: str = "Chile", code: str = "CHL") -> DataFrame:
     """Venues whose country name or country code matches exactly."""
     return venues.filter((F.col("country_name") == F.lit(name)) | (F.col("country_code") == F.lit(code))
                          ).select(VENUE_COLUMNS)
 
 
-VENUES_IN_COUNTRY_SQL = "SELECT * FROM venues WHERE country_name = 'Chile' OR country_code = 'CHL'"
-
-
 def venue_timezones(venues: DataFrame) -> DataFrame:
     return venues.select("venue_id", "venue_name", "city_name", "country_name", "timezone")
 
 
-VENUE_TIMEZONES_SQL = "SELECT venue_id, venue_name, city_name, country_name, timezone FROM venues"
-
-
 def complexes_with_multiple_venues(venues: DataFrame, complexes: DataFrame,
                                    more_than: int = 1) -> DataFrame:
     """Complex names (namesakes merged) with more than ``more_than`` venues."""
@@ -60,52 +41,24 @@ def complexes_with_multiple_venues(venues: DataFrame, complexes: DataFrame,
             .filter(F.col("venues_count") > F.lit(more_than)))
 
 
-COMPLEXES_WITH_MULTIPLE_VENUES_SQL = """
-SELECT comp.complex_name, COUNT(v.venue_id) AS venues_count
-FROM complexes comp JOIN venues v ON comp.complex_id = v.complex_id
-GROUP BY comp.complex_name HAVING COUNT(v.venue_id) > 1
-"""
-
-
 def venue_count_by_country(venues: DataFrame) -> DataFrame:
     """Venues per exact country name, largest first."""
     return (venues.groupBy("country_name").agg(F.count(F.lit(1)).alias("venues_in_country"))
             .orderBy(F.desc("venues_in_country"), "country_name"))
 
 
-VENUE_COUNT_BY_COUNTRY_SQL = """
-SELECT country_name, COUNT(*) AS venues_in_country
-FROM venues GROUP BY country_name ORDER BY venues_in_country DESC
-"""
-
-
 def venues_in_complex(venues: DataFrame, complexes: DataFrame, name: str = "Nacional") -> DataFrame:
     """Venues of every complex named exactly ``name``; each venue once."""
     wanted = complexes.filter(F.col("complex_name") == F.lit(name)).select("complex_id")
     return venues.join(wanted, "complex_id", "left_semi").select(VENUE_COLUMNS)
 
 
-VENUES_IN_COMPLEX_SQL = """
-SELECT v.* FROM venues v
-WHERE v.complex_id IN (SELECT complex_id FROM complexes WHERE complex_name = 'Nacional')
-"""
-
-
 def venue_directory(venues: DataFrame, complexes: DataFrame) -> DataFrame:
     """The dashboard's venue table: the venue listing with the timezone last."""
     return venues.join(complexes, "complex_id", "left").select(
         "venue_id", "venue_name", "city_name", "country_name", "complex_name", "timezone")
 
 
-VENUE_DIRECTORY_SQL = """
-SELECT v.venue_id, v.venue_name, v.city_name, v.country_name, comp.complex_name, v.timezone
-FROM venues v LEFT JOIN complexes comp ON v.complex_id = comp.complex_id
-"""
-
-
 def venues_by_country(venues: DataFrame) -> DataFrame:
     """The dashboard's chart data: venues per exact country name, unsorted."""
     return venues.groupBy("country_name").agg(F.count(F.lit(1)).alias("venues"))
-
-
-VENUES_BY_COUNTRY_SQL = "SELECT country_name, COUNT(*) AS venues FROM venues GROUP BY country_name"

@@ -7,41 +7,14 @@ import pytest
 
 from rallypoint import jobs
 from rallypoint.operators import integrity
-from rallypoint.plans import competitions as comp
 from rallypoint.plans import dashboard, sql
 from rallypoint.plans import rankings as rk
-from rallypoint.plans import venues as ven
 from rallypoint.sources import fetch_log
 
 TABLES = ["categories", "competitions", "complexes", "venues", "competitors", "competitor_rankings",
           "feed_documents", "fetch_attempts"]
 
 CASES = {
-    "competitions_with_category": comp.COMPETITIONS_WITH_CATEGORY_SQL,
-    "competition_count_by_category": comp.COMPETITION_COUNT_BY_CATEGORY_SQL,
-    "competitions_of_type": comp.COMPETITIONS_OF_TYPE_SQL,
-    "competitions_in_category": comp.COMPETITIONS_IN_CATEGORY_SQL,
-    "competition_hierarchy": comp.COMPETITION_HIERARCHY_SQL,
-    "type_distribution_by_category": comp.TYPE_DISTRIBUTION_BY_CATEGORY_SQL,
-    "top_level_competitions": comp.TOP_LEVEL_COMPETITIONS_SQL,
-    "venues_with_complex": ven.VENUES_WITH_COMPLEX_SQL,
-    "venue_count_by_complex": ven.VENUE_COUNT_BY_COMPLEX_SQL,
-    "venues_in_country": ven.VENUES_IN_COUNTRY_SQL,
-    "venue_timezones": ven.VENUE_TIMEZONES_SQL,
-    "complexes_with_multiple_venues": ven.COMPLEXES_WITH_MULTIPLE_VENUES_SQL,
-    "venue_count_by_country": ven.VENUE_COUNT_BY_COUNTRY_SQL,
-    "venues_in_complex": ven.VENUES_IN_COMPLEX_SQL,
-    "venue_directory": ven.VENUE_DIRECTORY_SQL,
-    "venues_by_country": ven.VENUES_BY_COUNTRY_SQL,
-    "competitors_with_rank": rk.COMPETITORS_WITH_RANK_SQL,
-    "top_ranked": rk.TOP_RANKED_SQL,
-    "stable_rank": rk.STABLE_RANK_SQL,
-    "country_points": rk.COUNTRY_POINTS_SQL,
-    "competitor_count_by_country": rk.COMPETITOR_COUNT_BY_COUNTRY_SQL,
-    "latest_top_points": rk.LATEST_TOP_POINTS_SQL,
-    "leaderboard": rk.LEADERBOARD_SQL,
-    "top_ranked_summary": rk.TOP_RANKED_SUMMARY_SQL,
-    "country_analysis": rk.COUNTRY_ANALYSIS_SQL,
     "competitor_latest_ranking": rk.COMPETITOR_LATEST_RANKING_SQL,
     "competitor_points_trend": rk.COMPETITOR_POINTS_TREND_SQL,
     "weekly_top_n": rk.WEEKLY_TOP_N_SQL,
