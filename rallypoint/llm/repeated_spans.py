@@ -9,7 +9,9 @@ that is unique at the start never has to be ranked, so ranking begins at chosen
    occur once are unique; the windows around them are dropped.
 2. Surroundings. Anchors are ranked again by all bytes that a window with this anchor can
    have. Where these repeat, every such window repeats, and only the first place goes on.
-3. Windows. The windows that are left are ranked by the pair of their first and last 64 bytes.
+3. Sides. A window with the anchor covers the 34 bytes before it or the 34 after it. Where both
+   these 66-byte strings are unique, so is every window.
+4. Windows. The windows that are left are ranked by the pair of their first and last 64 bytes.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from rallypoint.llm.words import Text, mix, slices, span_hashes, text_bytes
 
 LENGTH, ANCHOR, HALF = 100, 32, 64
 _REACH = LENGTH - ANCHOR
+_SIDE = _REACH // 2
 #: Repeated anchors are marked in a bit table of this fixed size. A crowded table lets unique anchors through, which later steps drop.
 TABLE_BITS, TABLE_PARTS = 28, 64
 
@@ -45,19 +48,24 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     source = source.withColumn("text_id", F.xxhash64("text"))
     texts = partitioned(source.groupBy("text_id").agg(F.min("id").alias("first_id"), F.first("text").alias("text")), "text_id", "repeat-texts")
     marked = spark.sparkContext.broadcast(_repeated_anchors(texts.select("text")))
-    columns = f"first_id {kind}, text_id long, place int, low int, high int, anchor long, around long, bytes binary"
+    columns = f"first_id {kind}, text_id long, place int, low int, high int, anchor long, around long, left long, right long, bytes binary"
     places = stored(texts.mapInArrow(_candidates(marked), columns), "repeat-places")
 
     # of equal surroundings all but the first place are repeats throughout
     order = F.struct("first_id", "text_id", "place")
-    heads = stored(places.groupBy("anchor", "around").agg(F.min(order).alias("head")), "repeat-heads")
-    later = places.drop("bytes").join(heads, ["anchor", "around"]).where(order > F.col("head"))
+    heads = stored(places.groupBy("anchor", "around").agg(F.min(order).alias("head"), F.min("left").alias("left"), F.min("right").alias("right")), "repeat-heads")
+    later = places.drop("bytes", "left", "right").join(heads.drop("left", "right"), ["anchor", "around"]).where(order > F.col("head"))
     spans = later.selectExpr("text_id", "low AS begin", f"high + {LENGTH} AS end")
 
-    # anchors with several surroundings: single windows may repeat
-    several = heads.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    several = heads.join(several, "anchor").select("head.text_id", "head.place")
+    # surroundings that differ may still share windows, on the side where the bytes next to the anchor repeat
+    sides = [(-_REACH, -_SIDE, "left"), (1 - _SIDE, 0, "right")]
+    sides = F.array(*(F.struct(F.lit(a).alias("from"), F.lit(b).alias("to"), F.col(c).alias("side")) for a, b, c in sides))
+    sides = heads.select("head.text_id", "head.place", F.inline(sides))
+    several = sides.groupBy("from", "side").agg(F.count("*").alias("n")).where("n > 1")
+    several = sides.join(several, ["from", "side"]).select("text_id", "place", "from", "to")
     windows = places.select("first_id", "text_id", "place", "low", "high", "bytes").join(several, ["text_id", "place"])
+    windows = windows.withColumns({"low": F.greatest("low", F.expr("place + from")), "high": F.least("high", F.expr("place + to"))}).where("low <= high")
+    windows = windows.select("first_id", "text_id", "place", "low", "high", "bytes")
     windows = windows.mapInArrow(_windows, f"first_id {kind}, text_id long, begin int, head long, tail long")
     windows = stored(windows, "repeat-windows")
     order = F.struct("first_id", "text_id", "begin")
@@ -160,13 +168,15 @@ def _candidates(marked) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
                 base = text.offsets[owner]
                 start, end = np.maximum(place - _REACH, base), np.minimum(place + LENGTH, text.offsets[owner + 1])
                 around = mix(span_hashes(text, start, end) + (place - start).astype(np.uint64)) if len(place) else hashes
+                left = span_hashes(text, np.maximum(place - _SIDE, base), place + ANCHOR)
+                right = span_hashes(text, place, np.minimum(place + ANCHOR + _SIDE, text.offsets[owner + 1]))
                 raw = text.data.tobytes()
                 arrays = [
                     batch.column("first_id").take(pa.array(at + owner)), pa.array(ids[at + owner]), *(pa.array((x - base).astype(np.int32)) for x in (place, low, high)),
-                    pa.array(hashes.view(np.int64)), pa.array(around.view(np.int64)),
+                    *(pa.array(x.view(np.int64)) for x in (hashes, around, left, right)),
                     pa.array([raw[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)], pa.binary()),
                 ]
-                yield pa.RecordBatch.from_arrays(arrays, ["first_id", "text_id", "place", "low", "high", "anchor", "around", "bytes"])
+                yield pa.RecordBatch.from_arrays(arrays, ["first_id", "text_id", "place", "low", "high", "anchor", "around", "left", "right", "bytes"])
 
     return run
 

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from rallypoint.llm.words import mix
 
 #: Buckets of up to this many texts are settled at once, with under half as many pairs for each text.
-FEW = 16
+#: Few texts are left after a round, so each round settles larger buckets, up to the second number.
+FEW, MOST = 16, 256
 
 Same = Callable[[pa.Array, pa.Array], "object"]
 
@@ -37,14 +38,14 @@ def shared_keys(keys: DataFrame) -> DataFrame:
     return keys.join(size, "key")
 
 
-def hub_pairs(shared: DataFrame) -> DataFrame:
+def hub_pairs(shared: DataFrame, few: int) -> DataFrame:
     """Pairs (id, hub) to compare; ``last`` if their bucket is settled by them.
 
     The hub is the bucket's most central text: the one that shares keys with most others.
     """
-    few = shared.where(F.col("size") <= FEW)
-    each = few.select("key", "id").join(few.select("key", F.col("id").alias("hub")), "key").where("id < hub").select("id", "hub")
-    shared = shared.where(F.col("size") > FEW)
+    small = shared.where(F.col("size") <= few)
+    each = small.select("key", "id").join(small.select("key", F.col("id").alias("hub")), "key").where("id < hub").select("id", "hub")
+    shared = shared.where(F.col("size") > few)
     if shared.isEmpty():
         return each.distinct().withColumn("last", F.lit(True))
     central = shared.groupBy("id").agg(F.sum("size").alias("central"))
@@ -62,8 +63,9 @@ def verified_links(shared: DataFrame, items: DataFrame, same: Same, samples: int
     text of every id in them. ``same`` takes two text columns and returns booleans.
     """
     links = tested = None
-    for step in itertools.count(3, 2):
-        pairs = hub_pairs(shared)
+    for turn in itertools.count():
+        step = 2 * turn + 3
+        pairs = hub_pairs(shared, min(MOST, FEW * 4**turn))
         if tested is not None:
             pairs = pairs.join(tested, ["id", "hub"], "left_anti")
         hub = items.select(F.col("id").alias("hub"), F.col("signature").alias("hub_signature"), F.col("text").alias("hub_text"))
