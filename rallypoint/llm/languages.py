@@ -25,6 +25,8 @@ CELLS = 1 << 16
 INDEPENDENT = 40
 #: Pages that a domain's languages count for in a host's prior, and all pages' in a domain's.
 SMOOTHING = 5.0
+#: A declared or suggested language is right this often, until more than so many pages show how often it is.
+TRUST, TRUSTED_PAGES = 0.9, 10
 
 
 def identify_languages(pages: DataFrame, samples: DataFrame, id_col: str = "page_id") -> DataFrame:
@@ -77,7 +79,7 @@ def _agreement(column: str, languages: list[str]) -> Column:
     """How much of the text's probability is on the language in ``column``, over all pages that have it."""
     names = F.array(*map(F.lit, languages))
     agree = F.get("chance", F.array_position(names, F.col(column)).cast("int") - 1)
-    return (F.coalesce(F.sum(agree), F.lit(0.0)) + 1) / (F.count(column) + 2)
+    return (F.coalesce(F.sum(agree), F.lit(0.0)) + TRUST * TRUSTED_PAGES) / (F.count(column) + TRUSTED_PAGES)
 
 
 def _fuse(languages: list[str], declared_trust: float, suffix_trust: float) -> Callable[..., Column]:
