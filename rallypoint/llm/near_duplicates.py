@@ -12,11 +12,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallypoint.llm import similar
-from rallypoint.llm.components import components
 from rallypoint.llm.stored import stored, text_session
 from rallypoint.llm.words import mix, shingles, slices, text_bytes, words
 
@@ -40,7 +39,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     linked texts are in one class. A null text is alone; so is a text without words,
     but for its exact copies. Texts of one to four words are a single shingle.
     """
-    spark = text_session(documents)
+    text_session(documents)
     source = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     weigh = shingle_weights(source)
     rows = stored(
@@ -57,8 +56,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     texts = source.select(F.xxhash64("text").alias("text_id"), "text").join(wanted, "text_id", "left_semi")
     signed = rows.select("text_id", "signature").join(wanted, "text_id", "left_semi").dropDuplicates(["text_id"])
     items = texts.dropDuplicates(["text_id"]).join(signed, "text_id").select(F.col("text_id").alias("id"), "signature", "text")
-    links = similar.verified_links(shared, stored(items, "similar-candidates"), _same(weigh, similarity), SAMPLES, BAND_ROWS)
-    return _classes(spark, rows.select("id", "text_id"), links).withColumnRenamed("id", id_col)
+    links, roots = similar.verified_links(shared, stored(items, "similar-candidates"), _same(weigh, similarity), SAMPLES, BAND_ROWS)
+    return _classes(rows.select("id", "text_id"), links, roots).withColumnRenamed("id", id_col)
 
 
 def keep_first(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -76,11 +75,11 @@ def keep_first(documents: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return kept.where(F.col(id_col).isNull()).union(kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]))
 
 
-def _classes(spark: SparkSession, rows: DataFrame, links: DataFrame) -> DataFrame:
+def _classes(rows: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
     """Rows (id, text_id) with the smallest id of their class and their text's number of links."""
     links = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("l")).select("l.*")
     counts = links.distinct().groupBy(F.col("a").alias("text_id")).agg(F.count("*").alias("links"))
-    roots = components(links).select(F.col("id").alias("text_id"), "root")
+    roots = roots.select(F.col("id").alias("text_id"), "root")
     texts = rows.where("text_id IS NOT NULL").groupBy("text_id").agg(F.min("id").alias("first"))
     texts = texts.join(roots, "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
     firsts = texts.groupBy("root").agg(F.min("first").alias("class_id"))

@@ -2,10 +2,12 @@
 
 Texts that share a bucket are compared with one of them, the hub, and never with each
 other, so a bucket of n texts costs n - 1 comparisons. Two texts that are both unlike
-their hub may still be alike. The next round deals the signature values into other bands,
+their hub may still be alike. The next round deals the signature values into other bands, more
+and longer ones that texts below the wanted similarity seldom share,
 and puts texts into a new, smaller bucket for each band in which they agree with each other
-but not with the hub. Buckets of a few texts are settled by comparing each two of them. The
-search ends when no other bucket is left.
+but not with the hub. Buckets of a few texts are settled by comparing each two of them. Texts
+that links already connect need no further comparison, so a bucket of connected texts is
+dropped. The search ends when no bucket is left.
 """
 
 from __future__ import annotations
@@ -18,11 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rallypoint.llm.components import components
 from rallypoint.llm.words import mix
 
-#: Buckets of up to this many texts are settled at once, with under half as many pairs for each text.
-#: Few texts are left after a round, so each round settles larger buckets, up to the second number.
-FEW, MOST = 16, 256
+#: Buckets of up to this many texts are settled at once, with under half as many pairs for each text:
+#: the first number in the first round, the second in all later ones, which few texts reach.
+FEW, FEW_LATER = 16, 64
+#: Later rounds deal the values this many times into bands of twice the length. Two texts of similarity 0.8
+#: with 64 values in bands of 8 share none of the 32 bands with a probability of 3 in 1,000.
+DEALS = 4
 
 Same = Callable[[pa.Array, pa.Array], "object"]
 
@@ -33,9 +39,9 @@ def band_keys(signature: str, samples: int, rows: int) -> Column:
 
 
 def shared_keys(keys: DataFrame) -> DataFrame:
-    """The rows (key, id) whose key several ids have, with the number of these ids."""
+    """The rows (key, id) whose key several ids have, with the number of these ids; each id is its own root."""
     size = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    return keys.join(size, "key")
+    return keys.join(size, "key").withColumn("root", F.col("id"))
 
 
 def hub_pairs(shared: DataFrame, few: int) -> DataFrame:
@@ -44,7 +50,8 @@ def hub_pairs(shared: DataFrame, few: int) -> DataFrame:
     The hub is the bucket's most central text: the one that shares keys with most others.
     """
     small = shared.where(F.col("size") <= few)
-    each = small.select("key", "id").join(small.select("key", F.col("id").alias("hub")), "key").where("id < hub").select("id", "hub")
+    other = small.select("key", F.col("id").alias("hub"), F.col("root").alias("hub_root"))
+    each = small.join(other, "key").where("id < hub AND root <> hub_root").select("id", "hub")
     shared = shared.where(F.col("size") > few)
     if shared.isEmpty():
         return each.distinct().withColumn("last", F.lit(True))
@@ -56,46 +63,53 @@ def hub_pairs(shared: DataFrame, few: int) -> DataFrame:
     return pairs.groupBy("id", "hub").agg(F.min("last").alias("last"))
 
 
-def verified_links(shared: DataFrame, items: DataFrame, same: Same, samples: int, rows: int) -> DataFrame:
-    """Links (a, b) between ids whose texts ``same`` accepts.
+def verified_links(shared: DataFrame, items: DataFrame, same: Same, samples: int, rows: int) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) between ids whose texts ``same`` accepts, and the ``components`` that they form.
 
-    ``shared`` has the first buckets (key, id, size); ``items`` the id, signature and
+    ``shared`` has the first buckets, from ``shared_keys``; ``items`` the id, signature and
     text of every id in them. ``same`` takes two text columns and returns booleans.
     """
-    links = tested = None
+    links = tested = roots = None
     for turn in itertools.count():
-        step = 2 * turn + 3
-        pairs = hub_pairs(shared, min(MOST, FEW * 4**turn))
+        pairs = hub_pairs(shared, FEW_LATER if turn else FEW)
         if tested is not None:
             pairs = pairs.join(tested, ["id", "hub"], "left_anti")
         hub = items.select(F.col("id").alias("hub"), F.col("signature").alias("hub_signature"), F.col("text").alias("hub_text"))
         judged = (
             pairs.join(items, "id")
             .join(hub, "hub")
-            .mapInArrow(_judge(same, step, samples, rows), "id long, hub long, last boolean, same boolean, keys array<long>")
+            .mapInArrow(_judge(same, turn, samples, 2 * rows), "id long, hub long, last boolean, same boolean, keys array<long>")
             .checkpoint()
         )
         found = judged.where("same").select(F.col("id").alias("a"), F.col("hub").alias("b"))
         links = found if links is None else links.union(found)
+        # the roots found so far stand for all earlier links
+        roots = components(found if roots is None else found.union(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))))
         done = judged.select("id", "hub").union(judged.select(F.col("hub").alias("id"), F.col("id").alias("hub")))
         tested = done if tested is None else tested.union(done)
-        keys = judged.where("NOT last").select("id", "same", F.explode("keys").alias("key")).groupBy("key", "id").agg(F.min("same").alias("same"))
-        size = keys.groupBy("key").agg(F.count("*").alias("size"), F.min("same").alias("linked")).where("size > 1 AND NOT linked")
-        shared = keys.join(size, "key").select("key", "id", "size").checkpoint()
+        keys = judged.where("NOT last").select("id", F.explode("keys").alias("key")).distinct()
+        keys = keys.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        size = keys.groupBy("key").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        shared = keys.join(size, "key").select("key", "id", "size", "root").checkpoint()
         if shared.isEmpty():
-            return links
+            return links, roots
 
 
-def _judge(same: Same, step: int, samples: int, rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _judge(same: Same, turn: int, samples: int, rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     # an odd step visits each of 2**n values once
-    order = np.arange(samples) * step % samples
+    steps = [2 * (turn * DEALS + k) + 3 for k in range(DEALS)]
+    count = samples // rows
 
     def bands(signature: pa.ListArray) -> np.ndarray:
-        values = signature.flatten().to_numpy().astype(np.int64).view(np.uint64).reshape(-1, samples)[:, order]
-        keys = np.zeros((len(values), samples // rows), np.uint64)
-        for k in range(rows):
-            keys = mix(keys ^ values[:, k : samples // rows * rows : rows], k)
-        return mix(keys ^ np.arange(samples // rows, dtype=np.uint64), step)
+        values = signature.flatten().to_numpy().astype(np.int64).view(np.uint64).reshape(-1, samples)
+        out = []
+        for step in steps:
+            dealt = values[:, np.arange(samples) * step % samples]
+            keys = np.zeros((len(values), count), np.uint64)
+            for k in range(rows):
+                keys = mix(keys ^ dealt[:, k : count * rows : rows], k)
+            out.append(mix(keys ^ np.arange(count, dtype=np.uint64), step))
+        return np.hstack(out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallypoint.llm import similar
-from rallypoint.llm.components import components
 from rallypoint.llm.stored import stored, text_session
 from rallypoint.llm.words import mix, slices, span_hashes, text_bytes
 
@@ -43,8 +42,8 @@ def similar_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     wanted = shared.select(F.col("id").alias("line_id")).distinct()
     items = every.select("line_id", "text").join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"])
     items = stored(items.mapInArrow(_signatures, "id long, signature array<int>, text string"), "line-candidates")
-    links = similar.verified_links(shared, items, lambda a, b: jaccard(a, b) >= similarity, SAMPLES, BAND_ROWS)
-    roots = components(links).select(F.col("id").alias("line_id"), "root")
+    _, roots = similar.verified_links(shared, items, lambda a, b: jaccard(a, b) >= similarity, SAMPLES, BAND_ROWS)
+    roots = roots.select(F.col("id").alias("line_id"), "root")
 
     # the first place of each component, from the first places of its lines
     order = F.struct("id", "row", "line")
