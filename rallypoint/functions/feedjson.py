@@ -4,7 +4,8 @@ A feed value is looked up by a key path; a path through something that is not an
 object is absent. ``a‖b‖…`` takes the first truthy operand, else the last one (or a
 constant default). Falsy values: absent, JSON null, false, any numeric zero, "", [],
 {}. Text columns take strings as they are and numbers as their decimal text; an
-object, array or boolean gives null and counts as a type violation. Integer columns
+object, array or boolean gives null and counts as a type violation. Decimal text has
+no exponent and no trailing zeros (``1e10`` is 10000000000, ``1.50`` is 1.5). Integer columns
 accept numbers and numeric text, rounded half away from zero, within 32 bits. Dates
 must read ``yyyy-MM-dd`` and exist. Everything here is a JVM expression, so it
 stays inside whole-stage code generation.
@@ -12,8 +13,6 @@ stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -79,17 +78,41 @@ def first_nonempty_array(v: Column, keys: tuple[str, ...]) -> tuple[Column, Colu
     return chosen, source
 
 
+def parse_body(body: Column) -> Column:
+    """The JSON value of ``body``, or null when the text is not exactly one JSON value.
+
+    The parser stops after the first value and ignores what follows, so the text is
+    parsed as the first element of an array that ends with a marker: text after the
+    value then breaks the array or changes its length.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end-of-body"]')))
+    whole = F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2
+    return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
+def _decimal_text(v: Column) -> Column:
+    text = F.try_variant_get(v, "$", "string")
+    # 345 places print every double in full; decimals and whole numbers are plain already
+    plain = F.regexp_replace(F.format_string("%.345f", F.try_variant_get(v, "$", "double")), r"\.?0+$", "")
+    return F.when(text.rlike(r"E|\.0$"), plain).otherwise(text)
+
+
 def text_of(v: Column, k: Column) -> Column:
     """Strings as they are, numbers as decimal text; null for other kinds."""
-    return F.when(k.isin(STRING, NUMBER), F.try_variant_get(v, "$", "string"))
+    return F.when(k == STRING, F.try_variant_get(v, "$", "string")).when(k == NUMBER, _decimal_text(v))
+
+
+def raw_text(v: Column, k: Column) -> Column:
+    """A value as the feed gave it: strings without quotes, anything else as JSON."""
+    return F.when(k == STRING, F.try_variant_get(v, "$", "string")).otherwise(F.to_json(v))
 
 
 def int_of(v: Column, k: Column) -> Column:
-    """A 32-bit integer from a number or numeric text, rounded half away from zero."""
-    from_number = F.try_variant_get(v, "$", "decimal(38,6)")
+    """A 32-bit integer from a number or numeric text, rounded once, half away from zero."""
+    exact = "decimal(38,28)"  # ten digits hold every 32-bit integer; the rest keep the fraction
     text = F.try_variant_get(v, "$", "string")
-    dec = (F.when(k == NUMBER, from_number)
-           .when((k == STRING) & text.rlike(_NUMERIC_TEXT), F.trim(text).try_cast("decimal(38,6)")))
+    dec = (F.when(k == NUMBER, F.try_variant_get(v, "$", exact))
+           .when((k == STRING) & text.rlike(_NUMERIC_TEXT), F.trim(text).try_cast(exact)))
     rounded = F.round(dec, 0)
     return F.when((rounded >= _INT_MIN) & (rounded <= _INT_MAX), rounded.cast("int"))
 
@@ -99,7 +122,3 @@ def date_of(v: Column, k: Column) -> Column:
     text = F.try_variant_get(v, "$", "string")
     return F.when((k == STRING) & text.rlike(_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
 
-
-def literal(value) -> Column:
-    """A constant as a variant, for use as the default of a fallback chain."""
-    return F.parse_json(F.lit(json.dumps(value)))

@@ -36,9 +36,10 @@ def _explode_hits(rows: DataFrame, hits: list[Column], cols: list[str]) -> DataF
 
 
 def _required_hits(table: str) -> list[Column]:
-    return [F.when(F.col(c).isNull() & F.col(f"{c}__kind").isin(J.ABSENT, J.NULL),
+    return [F.when(F.col(c).isNull() & (F.col(f"{c}__kind").isin(J.ABSENT, J.NULL)
+                                        | ((F.col(f"{c}__kind") == J.STRING) & (F.col(f"{c}__raw") == ""))),
                    F.struct(F.lit(c).alias("column_name"), F.lit("required").alias("rule"),
-                            F.lit(None).cast("string").alias("value")))
+                            F.col(f"{c}__raw").alias("value")))
             for c in REQUIRED[table]]
 
 
@@ -51,12 +52,12 @@ def _conform_hits(table: str) -> list[Column]:
         if field.type == "text" and c in spec.lengths:
             rule = rule.when(F.char_length(c) > spec.lengths[c], F.lit("length"))
         hits.append(F.when(rule.isNotNull(), F.struct(F.lit(c).alias("column_name"), rule.alias("rule"),
-                                                      F.col(c).cast("string").alias("value"))))
+                                                      F.coalesce(f"{c}__raw", F.col(c).cast("string")).alias("value"))))
     return hits
 
 
 def required_violations(rows: DataFrame, table: str) -> DataFrame:
-    """Rows whose required column is null because the chosen value was absent or JSON null."""
+    """Rows whose required column is null because the chosen value was absent, JSON null or empty text."""
     return _explode_hits(rows, _required_hits(table), ["document_id", "path"]).select(
         F.lit(table).alias("table_name"), "document_id", "path", "column_name", "rule")
 

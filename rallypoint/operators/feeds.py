@@ -40,11 +40,12 @@ def distinct_documents(feed_documents: DataFrame) -> DataFrame:
 def parse_documents(feed_documents: DataFrame) -> DataFrame:
     """Decode each distinct document once: adds ``doc`` (variant), ``status`` and ``body_chars``.
 
-    status: 'null' (no body), 'invalid' (not JSON, e.g. truncated), 'not_object'
+    status: 'null' (no body), 'invalid' (not one JSON value: truncated, or followed by
+    more text), 'not_object'
     (valid JSON of another kind) or 'ok'. A repeated key keeps its last value.
     """
     docs = distinct_documents(feed_documents)
-    doc = F.try_parse_json("body")
+    doc = J.parse_body(F.col("body"))
     starts_object = F.col("body").rlike(r"^[ \t\r\n]*\{")
     return docs.select(
         *DOC_COLUMNS, "body", doc.alias("doc"),
@@ -255,7 +256,7 @@ def _field_value(item: Column, field: Field) -> Column:
 
 
 def _field_columns(f: Field, c_: str) -> list[Column]:
-    """value, source, kind and bad flag of one field, as CASEs over its staged operands.
+    """value, source, kind, bad flag and bad value of one field, as CASEs over its staged operands.
 
     Operand ``i`` of column c is staged as ``c__o{i}`` (variant), ``c__k{i}`` (kind),
     ``c__t{i}`` (truthy) and ``c__x{i}`` (converted value); the outputs only pick
@@ -268,30 +269,33 @@ def _field_columns(f: Field, c_: str) -> list[Column]:
     k = [F.col(f"{c}__k{i}") for i in range(n)]
     x = [F.col(f"{c}__x{i}") for i in range(n)]
     bad = [~k[i].isin(J.ABSENT, J.NULL) & x[i].isNull() for i in range(n)]
+    raw = [F.when(bad[i], J.raw_text(o[i], k[i])) for i in range(n)]
     if not f.has_alternatives:
         return [x[0].alias(c), F.lit(labels[0]).alias(f"{c}__src"), k[0].alias(f"{c}__kind"),
-                bad[0].alias(f"{c}__bad")]
+                bad[0].alias(f"{c}__bad"), raw[0].alias(f"{c}__raw")]
     if f.default is NO_DEFAULT:
-        value, src, kind, flag = x[-1], F.lit(labels[-1]), k[-1], bad[-1]
+        value, src, kind, flag, given = x[-1], F.lit(labels[-1]), k[-1], bad[-1], raw[-1]
     else:
         value = F.col(f"{c}__prefix") if f.default == NAME_PREFIX else F.lit(f.default)
-        src, kind, flag = F.lit("default"), F.lit("default"), F.lit(False)
+        src, kind, flag, given = F.lit("default"), F.lit("default"), F.lit(False), F.lit(None).cast("string")
     for i in reversed(range(n)):
         t = F.col(f"{c}__t{i}")
         value = F.when(t, x[i]).otherwise(value)
         src = F.when(t, F.lit(labels[i])).otherwise(src)
         kind = F.when(t, k[i]).otherwise(kind)
         flag = F.when(t, bad[i]).otherwise(flag)
-    del o
-    return [value.alias(c), src.alias(f"{c}__src"), kind.alias(f"{c}__kind"), flag.alias(f"{c}__bad")]
+        given = F.when(t, raw[i]).otherwise(given)
+    return [value.alias(c), src.alias(f"{c}__src"), kind.alias(f"{c}__kind"), flag.alias(f"{c}__bad"),
+            given.alias(f"{c}__raw")]
 
 
 def normalize(items: DataFrame, table: str, item_col: str = "item") -> DataFrame:
     """Apply a table's field specs to item objects.
 
     Adds, per column c: ``c`` (typed value), ``c__src`` (the key path that supplied
-    it, or 'default'), ``c__kind`` (JSON kind of the chosen operand, or 'default') and
-    ``c__bad`` (a value is there but has the wrong type or cannot be converted).
+    it, or 'default'), ``c__kind`` (JSON kind of the chosen operand, or 'default'),
+    ``c__bad`` (a value is there but has the wrong type or cannot be converted) and
+    ``c__raw`` (that value as the feed gave it, else null).
     Three projections (lookups; kinds, truthiness and conversions; choice) keep each
     generated method small enough for whole-stage code generation.
     """
@@ -310,7 +314,7 @@ def normalize(items: DataFrame, table: str, item_col: str = "item") -> DataFrame
         for i in range(len(f.operands)):
             o = F.col(f"{c}__o{i}")
             kd = J.kind(o)
-            staged += [kd.alias(f"{c}__k{i}"), _convert(o, kd, f).alias(f"{c}__x{i}")]
+            staged += [o, kd.alias(f"{c}__k{i}"), _convert(o, kd, f).alias(f"{c}__x{i}")]
             if f.has_alternatives:
                 staged.append(J.truthy(o, kd).alias(f"{c}__t{i}"))
         if f.default == NAME_PREFIX:

@@ -81,7 +81,7 @@ def text(v):
         return v
     if k == "number":
         if isinstance(v, decimal.Decimal):
-            return format(v.normalize(), "f") if v == v.to_integral() else str(v)
+            return format(v.normalize(), "f")
         return str(v)
     return None
 
@@ -234,6 +234,7 @@ def rows(docs, table):
             r = dict(base, path=path, ord=(d["fetched_at"], d["document_id"]) + order, **pos)
             for column, paths, default, typ in SPECS[table]:
                 v, src, k, bad = field(item, column, paths, default, typ)
+                r[column + "__empty"] = lookup(item, paths[-1]) == ""
                 r[column], r[column + "__src"], r[column + "__kind"], r[column + "__bad"] = v, src, k, bad
             out.append(r)
     return out
@@ -244,7 +245,7 @@ def violations(rs, table):
     out = []
     req = REQUIRED[table]
     for r in rs:
-        if r[req] is None and r[req + "__kind"] in ("absent", "null"):
+        if r[req] is None and (r[req + "__kind"] in ("absent", "null") or r[req + "__empty"]):
             out.append((r["document_id"], r["path"], req, "required"))
         for column, paths, default, typ in SPECS[table]:
             if r[column + "__bad"]:
