@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SQL_SETTINGS = {
     # a feed object with a repeated key keeps its last value instead of failing the document
@@ -29,8 +29,8 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    Taken from ``spark.checkpoint.dir`` of the session. Only when the session names
-    none (a local test session) is a local folder made and registered.
+    Taken from ``spark.checkpoint.dir`` of the session. A local session that names none
+    gets a local folder; on a cluster, executors could not reach one, so it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -40,6 +40,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="rallypoint-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
@@ -48,3 +50,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` written under the shared folder and read back.
+
+    Loops use it rather than checkpoints: a checkpoint keeps the planner's size estimate,
+    which joins multiply in every round until it overflows.
+    """
+    path = new_run_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

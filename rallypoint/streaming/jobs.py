@@ -43,24 +43,33 @@ def fetch_health_counts(attempts: DataFrame) -> DataFrame:
         F.count(F.when(status.isNotNull() & ~status.isin(200, 429, 503), 1)).alias("other_errors"))
 
 
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """The complete versions of a table, oldest first."""
+    return sorted(d for d in files.list_dirs(spark, path) if files.is_committed(spark, f"{path}/{d}"))
+
+
 def _upsert_into(path: str, key: list[str]):
-    """foreachBatch sink: replace the rows of the changed keys in a versioned Parquet table."""
+    """foreachBatch sink: replace the rows of the changed keys in a versioned Parquet table.
+
+    Every attempt writes a new folder from the newest version of an earlier micro-batch, so
+    a replay neither reads what it overwrites nor applies its rows twice.
+    """
 
     def write(changed: DataFrame, epoch_id: int) -> None:
         spark = changed.sparkSession
-        versions = sorted(d for d in files.list_dirs(spark, path) if files.is_committed(spark, f"{path}/{d}"))
+        name = f"version-{epoch_id:012d}"
+        earlier = [v for v in _versions(spark, path) if v < name]
         merged = changed
-        if versions:
-            current = spark.read.parquet(f"{path}/{versions[-1]}")
+        if earlier:
+            current = spark.read.parquet(f"{path}/{earlier[-1]}")
             merged = current.join(changed.select(*key), key, "left_anti").unionByName(changed)
-        merged.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id:012d}")
+        merged.write.parquet(f"{path}/{name}-{uuid.uuid4().hex[:8]}")
 
     return write
 
 
 def read_versioned(spark: SparkSession, path: str) -> DataFrame:
-    versions = sorted(d for d in files.list_dirs(spark, path) if files.is_committed(spark, f"{path}/{d}"))
-    return spark.read.parquet(f"{path}/{versions[-1]}")
+    return spark.read.parquet(f"{path}/{_versions(spark, path)[-1]}")
 
 
 def start_fetch_health(spark: SparkSession, source: str, out: str, checkpoint: str,

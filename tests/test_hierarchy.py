@@ -100,3 +100,11 @@ def test_quarantine_job(spark, location):
         rnd += 1
         first = [i for i, r in remaining.items() if r["parent_id"] is not None and r["parent_id"] not in remaining]
     assert removed == want
+
+
+def test_deep_chain_and_long_cycle(spark):
+    # made-up: a chain of 600 links, and a cycle of 12 with a tail of 40 and a short one
+    rows = [("c0", None)] + [(f"c{i}", f"c{i - 1}") for i in range(1, 600)]
+    rows += [(f"o{i}", f"o{(i + 1) % 12}") for i in range(12)]
+    rows += [("t0", "o5")] + [(f"t{i}", f"t{i - 1}") for i in range(1, 40)] + [("u", "o9")]
+    check(spark, rows)

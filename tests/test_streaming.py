@@ -44,3 +44,14 @@ def test_rankings_feed_stream_equals_batch(spark, location, tmp_path):
     batch_rankings = jobs.load_rankings_feed(spark, location).drop("rank_id")
     assert rows(store.read("competitor_rankings").drop("rank_id")) == rows(batch_rankings)
     assert rows(store.read("competitors")) == rows(jobs.load_competitors_feed(spark, location))
+
+
+def test_replayed_micro_batch_keeps_the_table(spark, tmp_path):
+    from rallypoint.streaming.jobs import _upsert_into, read_versioned
+    write = _upsert_into(str(tmp_path / "latest"), ["id"])
+    write(spark.range(200_000).selectExpr("id", "0 AS v"), 0)
+    changed = spark.range(100_000, 300_000).selectExpr("id", "1 AS v")
+    write(changed, 1)
+    write(changed, 1)
+    got = read_versioned(spark, str(tmp_path / "latest"))
+    assert sorted(got.groupBy("v").count().collect()) == [(0, 100_000), (1, 200_000)]
