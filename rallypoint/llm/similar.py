@@ -87,8 +87,10 @@ def verified_links(shared: DataFrame, items: DataFrame, same: Same, samples: int
         roots = components(found if roots is None else found.union(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))))
         done = judged.select("id", "hub").union(judged.select(F.col("hub").alias("id"), F.col("id").alias("hub")))
         tested = done if tested is None else tested.union(done)
-        keys = judged.where("NOT last").select("id", "keys").join(roots, "id", "left")
-        keys = keys.select("id", F.coalesce("root", "id").alias("root"), F.explode("keys").alias("key")).distinct()
+        unsettled = judged.where("NOT last").select("id", "hub", "keys").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        # keys hold for one hub only: where links connect all of a hub's texts, no key can join two roots
+        split = unsettled.groupBy("hub").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        keys = unsettled.join(split, "hub", "left_semi").select("id", "root", F.explode("keys").alias("key")).distinct()
         size = keys.groupBy("key").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
         shared = keys.join(size, "key").select("key", "id", "size", "root").checkpoint()
         if shared.isEmpty():
