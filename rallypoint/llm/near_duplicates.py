@@ -54,9 +54,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     shared = stored(similar.shared_keys(keys.distinct()), "shared-bands")
     wanted = shared.select(F.col("id").alias("text_id")).distinct()
     texts = source.select(F.xxhash64("text").alias("text_id"), "text").join(wanted, "text_id", "left_semi")
-    signed = rows.select("text_id", "signature").join(wanted, "text_id", "left_semi").dropDuplicates(["text_id"])
-    items = texts.dropDuplicates(["text_id"]).join(signed, "text_id").select(F.col("text_id").alias("id"), "signature", "text")
-    links, roots = similar.verified_links(shared, stored(items, "similar-candidates"), _same(weigh, similarity), SAMPLES, BAND_ROWS)
+    items = texts.dropDuplicates(["text_id"]).select(F.col("text_id").alias("id"), "text")
+    links, roots = similar.verified_links(shared, stored(items, "similar-candidates"), _same(weigh, similarity))
     return _classes(rows.select("id", "text_id"), links, roots).withColumnRenamed("id", id_col)
 
 

@@ -1,34 +1,28 @@
 """Links between similar texts, found from their signatures and verified on the texts.
 
-Texts that share a bucket are compared with one of them, the hub, and never with each
-other, so a bucket of n texts costs n - 1 comparisons. Two texts that are both unlike
-their hub may still be alike. The next round deals the signature values into other bands, more
-and longer ones that texts below the wanted similarity seldom share,
-and puts texts into a new, smaller bucket for each band in which they agree with each other
-but not with the hub. Buckets of a few texts are settled by comparing each two of them. Texts
-that links already connect need no further comparison, so a bucket of connected texts is
-dropped. The search ends when no bucket is left.
+Texts whose signatures agree in a band share a bucket, and every two texts of a bucket end up
+compared or connected by links. In a small bucket each two texts are compared at once. In a
+larger one a few texts, the hubs, are compared with all others first. Texts that links connect
+by then need no comparison with each other, so a bucket of n copies of one text costs about n
+comparisons. The hubs leave the bucket, and four times as many of the texts left are hubs in the
+next round, until the texts left are all connected or none is left. Copies that stay unlike each
+other are compared two by two: nothing short of it tells that no link joins them.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rallypoint.llm.components import components
-from rallypoint.llm.words import mix
 
-#: Buckets of up to this many texts are settled at once, with under half as many pairs for each text:
-#: the first number in the first round, the second in all later ones, which few texts reach.
-FEW, FEW_LATER = 16, 64
-#: Later rounds deal the values this many times into bands of twice the length. Two texts of similarity 0.8
-#: with 64 values in bands of 8 share none of the 32 bands with a probability of 3 in 1,000.
-DEALS = 4
+#: In buckets of up to this many texts each two are compared in the first round.
+FEW = 16
+#: From round to round the number of hubs of a bucket grows by this factor.
+MORE_HUBS = 4
 
 Same = Callable[[pa.Array, pa.Array], "object"]
 
@@ -44,89 +38,54 @@ def shared_keys(keys: DataFrame) -> DataFrame:
     return keys.join(size, "key").withColumn("root", F.col("id"))
 
 
-def hub_pairs(shared: DataFrame, few: int) -> DataFrame:
-    """Pairs (id, hub) to compare; ``last`` if their bucket is settled by them.
+def is_hub(hubs: int) -> Column:
+    """Whether a row of a bucket is one of its about ``hubs`` hubs; all are where the bucket has no more texts.
 
-    The hub is the bucket's most central text: the one that shares keys with most others.
+    A text's hash decides, so the same texts are hubs in all buckets that they share.
     """
-    small = shared.where(F.col("size") <= few)
-    other = small.select("key", F.col("id").alias("hub"), F.col("root").alias("hub_root"))
-    each = small.join(other, "key").where("id < hub AND root <> hub_root").select("id", "hub")
-    shared = shared.where(F.col("size") > few)
-    if shared.isEmpty():
-        return each.distinct().withColumn("last", F.lit(True))
-    central = shared.groupBy("id").agg(F.sum("size").alias("central"))
-    shared = shared.join(central, "id")
-    hubs = shared.groupBy("key").agg(F.max(F.struct("central", "id")).alias("hub"))
-    pairs = shared.join(hubs, "key").select("id", F.col("hub.id").alias("hub")).where("id <> hub")
-    pairs = each.withColumn("last", F.lit(True)).union(pairs.withColumn("last", F.lit(False)))
-    return pairs.groupBy("id", "hub").agg(F.min("last").alias("last"))
-
-
-def verified_links(shared: DataFrame, items: DataFrame, same: Same, samples: int, rows: int) -> tuple[DataFrame, DataFrame]:
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / F.lit(1 << 30)
+    return (F.col("size") <= FEW) | (place * F.col("size") < hubs)
+
+
+def hub_pairs(shared: DataFrame, hubs: int) -> DataFrame:
+    """Pairs (id, hub) of a bucket's hubs with its other texts that no links connect to them."""
+    hub = shared.where(is_hub(hubs)).select("key", F.col("id").alias("hub"), F.col("root").alias("hub_root"))
+    pairs = shared.join(hub, "key").where("root <> hub_root")
+    return pairs.select(F.least("id", "hub").alias("id"), F.greatest("id", "hub").alias("hub")).distinct()
+
+
+def verified_links(shared: DataFrame, items: DataFrame, same: Same) -> tuple[DataFrame, DataFrame]:
     """Links (a, b) between ids whose texts ``same`` accepts, and the ``components`` that they form.
 
-    ``shared`` has the first buckets, from ``shared_keys``; ``items`` the id, signature and
-    text of every id in them. ``same`` takes two text columns and returns booleans.
+    ``shared`` has the buckets, from ``shared_keys``; ``items`` the id and text of every id in
+    them. ``same`` takes two text columns and returns booleans.
     """
     links = tested = roots = None
-    for turn in itertools.count():
-        pairs = hub_pairs(shared, FEW_LATER if turn else FEW)
+    hubs = 1
+    while True:
+        pairs = hub_pairs(shared, hubs)
         if tested is not None:
             pairs = pairs.join(tested, ["id", "hub"], "left_anti")
-        hub = items.select(F.col("id").alias("hub"), F.col("signature").alias("hub_signature"), F.col("text").alias("hub_text"))
-        judged = (
-            pairs.join(items, "id")
-            .join(hub, "hub")
-            .mapInArrow(_judge(same, turn, samples, 2 * rows), "id long, hub long, last boolean, same boolean, keys array<long>")
-            .checkpoint()
-        )
+        hub = items.select(F.col("id").alias("hub"), F.col("text").alias("hub_text"))
+        judged = pairs.join(items, "id").join(hub, "hub").mapInArrow(_judge(same), "id long, hub long, same boolean").checkpoint()
         found = judged.where("same").select(F.col("id").alias("a"), F.col("hub").alias("b"))
         links = found if links is None else links.union(found)
         # the roots found so far stand for all earlier links
         roots = components(found if roots is None else found.union(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))))
-        done = judged.select("id", "hub").union(judged.select(F.col("hub").alias("id"), F.col("id").alias("hub")))
+        done = judged.select("id", "hub")
         tested = done if tested is None else tested.union(done)
-        unsettled = judged.where("NOT last").select("id", "hub", "keys").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        # keys hold for one hub only: where links connect all of a hub's texts, no key can join two roots
-        split = unsettled.groupBy("hub").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        keys = unsettled.join(split, "hub", "left_semi").select("id", "root", F.explode("keys").alias("key")).distinct()
-        size = keys.groupBy("key").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        shared = keys.join(size, "key").select("key", "id", "size", "root").checkpoint()
+        left = shared.where(~is_hub(hubs)).drop("root").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        split = left.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        shared = left.join(split, "key", "left_semi").select("key", "id", "size", "root").checkpoint()
         if shared.isEmpty():
             return links, roots
+        hubs *= MORE_HUBS
 
 
-def _judge(same: Same, turn: int, samples: int, rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    # an odd step visits each of 2**n values once
-    steps = [2 * (turn * DEALS + k) + 3 for k in range(DEALS)]
-    count = samples // rows
-
-    def bands(signature: pa.ListArray) -> np.ndarray:
-        values = signature.flatten().to_numpy().astype(np.int64).view(np.uint64).reshape(-1, samples)
-        out = []
-        for step in steps:
-            dealt = values[:, np.arange(samples) * step % samples]
-            keys = np.zeros((len(values), count), np.uint64)
-            for k in range(rows):
-                keys = mix(keys ^ dealt[:, k : count * rows : rows], k)
-            out.append(mix(keys ^ np.arange(count, dtype=np.uint64), step))
-        return np.hstack(out)
-
+def _judge(same: Same) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, hubs = bands(batch.column("signature")), bands(batch.column("hub_signature"))
-            differ = own != hubs
-            hub = batch.column("hub").to_numpy().view(np.uint64)
-            keys = mix(own ^ mix(hub)[:, None])[differ].view(np.int64)
-            ends = np.concatenate([[0], np.cumsum(differ.sum(1))])
-            columns = {
-                "id": batch.column("id"),
-                "hub": batch.column("hub"),
-                "last": batch.column("last"),
-                "same": pa.array(same(batch.column("text"), batch.column("hub_text")), pa.bool_()),
-                "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys)),
-            }
-            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+            verdict = pa.array(same(batch.column("text"), batch.column("hub_text")), pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("hub"), verdict], ["id", "hub", "same"])
 
     return run

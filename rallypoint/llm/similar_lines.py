@@ -40,9 +40,9 @@ def similar_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     keys = keys.select("id", F.explode(similar.band_keys("signature", SAMPLES, BAND_ROWS)).alias("key")).distinct()
     shared = stored(similar.shared_keys(keys), "line-bands")
     wanted = shared.select(F.col("id").alias("line_id")).distinct()
-    items = every.select("line_id", "text").join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"])
-    items = stored(items.mapInArrow(_signatures, "id long, signature array<int>, text string"), "line-candidates")
-    _, roots = similar.verified_links(shared, items, lambda a, b: jaccard(a, b) >= similarity, SAMPLES, BAND_ROWS)
+    items = every.select(F.col("line_id").alias("id"), "text").join(wanted.withColumnRenamed("line_id", "id"), "id", "left_semi")
+    items = stored(items.dropDuplicates(["id"]), "line-candidates")
+    _, roots = similar.verified_links(shared, items, lambda a, b: jaccard(a, b) >= similarity)
     roots = roots.select(F.col("id").alias("line_id"), "root")
 
     # the first place of each component, from the first places of its lines
