@@ -14,8 +14,8 @@ from rallypoint.llm.stored import stored, text_session
 from rallypoint.llm.words import mix, slices, span_hashes, text_bytes
 
 SIMILARITY = 0.8
-#: Bytes of a character shingle; a shorter line is one shingle.
-SHINGLE = 8
+#: Characters of a shingle; a shorter line is one shingle. A line of 49 characters may have one changed.
+SHINGLE = 5
 #: Ten bands of 3 values: two lines of similarity 0.8 share no band with a probability of 8 in 10,000.
 SAMPLES, BAND_ROWS = 32, 3
 _BLANK = " \t\r\x0b\x0c"
@@ -62,12 +62,15 @@ def similar_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 def _shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Shingle hashes of each line, and where each line's begin."""
     text = text_bytes(column)
-    size = np.diff(text.offsets)
+    # where characters begin: at all bytes but the continuation bytes of UTF-8
+    begin = np.append(np.flatnonzero((text.data & 0xC0) != 0x80), len(text.data))
+    line = np.searchsorted(begin, text.offsets)
+    size = np.diff(line)
     count = np.maximum(size - SHINGLE + 1, (size > 0).astype(np.int64))
     first = np.concatenate([[0], np.cumsum(count)])
-    start = np.repeat(text.offsets[:-1] - first[:-1], count) + np.arange(first[-1])
-    end = np.minimum(start + SHINGLE, np.repeat(text.offsets[1:], count))
-    return span_hashes(text, start, end), first
+    start = np.repeat(line[:-1] - first[:-1], count) + np.arange(first[-1])
+    end = np.minimum(start + SHINGLE, np.repeat(line[1:], count))
+    return span_hashes(text, begin[start], begin[end]), first
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -115,6 +115,12 @@ def test_similar_lines(spark):
     assert got == {1: (2, []), 2: (4, [1]), 3: (1, [0]), 4: (0, []), 5: (1, [])}
 
 
+def test_short_lines_with_one_changed_letter():
+    lines = ["a short line of sixty characters in which one letter differs", "короткая строка из шестидесяти букв, где одна буква не такая"]
+    changed = [line[:30] + "x" + line[31:] for line in lines]
+    assert (similar_lines.jaccard(pa.array(lines), pa.array(changed)) >= similar_lines.SIMILARITY).all()
+
+
 def test_languages(spark):
     samples = spark.createDataFrame([("the cat and the dog " * 5, "en"), ("le chat et le chien " * 5, "fr"), (None, "de")], "text string, lang string")
     pages = [(1, "http://a.example.org/x", "<p>the dog and the cat</p>"), (2, None, '<html lang="fr">'), (3, None, None), (4, "http://b.fr/", "le chien")]
