@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rallypoint.llm import decontamination, languages, mixing, near_duplicates, quality, repeated_spans, sharding, similar_lines, token_counts
+from rallypoint.llm import (
+    decontamination, divergence, languages, mixing, near_duplicates, page_text, quality, repeated_spans, sharding, similar_lines, token_counts, vector_codes,
+)
+from rallypoint.llm.stored import stored
 
 SHARDS = 16
 #: Token weights of the training mix; sources and topics not named keep their proportions.
@@ -78,3 +82,25 @@ def page_languages(spark: SparkSession, location: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines that each document repeats, exactly or nearly, from earlier ones."""
     return similar_lines.similar_lines(documents(spark, location))
+
+
+def page_texts(spark: SparkSession, location: str) -> DataFrame:
+    """The main text of every page, and its length in characters."""
+    texts = page_text.main_text(spark.read.parquet(f"{location}/pages.parquet"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def source_differences(spark: SparkSession, location: str) -> DataFrame:
+    """How far each source's use of words is from the other sources of its language, and by which terms."""
+    return divergence.source_divergence(documents(spark, location))
+
+
+def embedding_codes(spark: SparkSession, location: str) -> DataFrame:
+    """Every vector as the hexadecimal numbers of its codebook entries, with the error by vector and by label."""
+    coded, codebooks = vector_codes.compress_vectors(spark.read.parquet(f"{location}/embeddings.parquet"))
+    digits = F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0")))
+    rows = stored(coded.select("vec_id", F.concat_ws("", digits).alias("code"), "error", "label"), "vector-codes")
+    labels = stored(rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    numbers = ",".join(map(str, codebooks.ravel().tolist()))
+    return rows.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
