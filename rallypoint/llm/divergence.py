@@ -7,18 +7,13 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rallypoint.llm.stored import stored, text_session
 from rallypoint.llm.words import Text, text_bytes, words
-from rallypoint.session import new_run_dir
 
 MIN_DOCS, TOP_TERMS = 10, 10
-#: Distinct terms, frequent or not, that one vectorizer sees at most: it keeps its vocabulary on one machine.
-FITTED_TERMS = 1 << 21
 #: Sources of which every two are compared in one task.
 BLOCK = 256
 #: Counts of terms by source that a task compares, on average.
@@ -61,60 +56,26 @@ def source_divergence(documents: DataFrame, text_col: str = "text", lang_col: st
 def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
     """How often each source uses each kept term of its language: lang, source, term, n.
 
-    A vectorizer turns documents into sparse count vectors, whose exact sums by source are the
-    counts. Terms carry their language, so one vectorizer fits all languages. Where the corpus has
-    more distinct terms than a vectorizer can hold, their hashes deal them out to several.
+    Every document becomes a sparse vector of exact counts, and the vectors of a source are summed.
+    The vocabulary of a language has no limit, so it stays a table: it is what is left of the sums.
     """
-    spark = docs.sparkSession
-    distinct = docs.select(F.explode(_term_lists(1)("lang", "text")[0]).alias("term")).agg(F.approx_count_distinct("term")).first()[0]
-    shares = distinct // FITTED_TERMS + 1
-    lists = docs.select("source", F.posexplode(_term_lists(shares)("lang", "text")).alias("share", "terms"))
-    path = new_run_dir(spark, "terms")
-    if shares > 1:
-        lists = lists.hint("rebalance", "share")
-    lists.write.partitionBy("share").parquet(path)
-    counts = None
-    for share in range(shares):
-        part = spark.read.schema("source string, terms array<string>, share int").parquet(path).where(F.col("share") == share)
-        some = _share_counts(part, min_docs)
-        counts = some if counts is None else counts.unionByName(some)
-    return counts
-
-
-def _term_lists(shares: int) -> Callable[..., Column]:
-    """The terms of a text behind their language and a tab, as one list for each share of the terms."""
-
-    @F.arrow_udf("array<array<string>>")
-    def lists(lang: pa.Array, text: pa.Array) -> pa.Array:
-        data, offsets = text_bytes(text)
-        data = _AS_TERM[data]
-        found = words(Text(data, offsets))
-        ends = np.concatenate([[0], np.cumsum(found.ends - found.starts)]).astype(np.int32)
-        terms = pa.StringArray.from_buffers(len(found.hashes), pa.py_buffer(ends), pa.py_buffer(data[data != 0x20]))
-        row = np.repeat(np.arange(len(text)), np.diff(found.first))
-        keys = pc.binary_join_element_wise(lang.cast(pa.string()).take(pa.array(row)), terms, "\t")
-        cell = row * shares + (found.hashes % np.uint64(shares)).astype(np.int64)
-        sizes = np.bincount(cell, minlength=len(text) * shares)
-        inner = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), keys.take(pa.array(np.argsort(cell, kind="stable"))))
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(text) + 1) * shares, pa.int32()), inner)
-
-    return lists
-
-
-def _share_counts(lists: DataFrame, min_docs: int) -> DataFrame:
-    spark = lists.sparkSession
-    # a vocabulary may not be empty, so a term that no text can hold is always in it
-    extra = spark.range(min_docs).select(F.array(F.lit("")).alias("terms"))
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_docs), vocabSize=2**31 - 1)
-    model = vectorizer.fit(lists.select("terms").unionByName(extra))
-    vectors = model.transform(lists).select("source", F.unwrap_udt("vector").alias("v"))
-    sums = (vectors.select("source", F.inline(F.arrays_zip("v.indices", "v.values")))
-            .groupBy("source", "indices").agg(F.sum(F.col("values").cast("long")).alias("n")))
-    keys = pa.array(model.vocabulary)
-    vocabulary = spark.createDataFrame(pa.table({"indices": pa.array(range(len(keys)), pa.int32()), "key": keys})).where("key != ''")
-    term = F.substring_index("key", "\t", -1)
-    lang = F.expr("left(key, char_length(key) - char_length(substring_index(key, '\t', -1)) - 1)")
-    return sums.join(vocabulary, "indices").select(lang.alias("lang"), "source", term.alias("term"), "n")
+    vectors = docs.select("lang", "source", F.inline(F.arrow_udf(count_vectors, "array<struct<term: string, n: int>>")("text")))
+    sums = vectors.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("docs"))
+    in_lang = F.sum("docs").over(Window.partitionBy("lang", "term"))
+    return sums.withColumn("docs", in_lang).where(F.col("docs") >= min_docs).drop("docs")
+
+
+def count_vectors(text: pa.Array) -> pa.Array:
+    """The distinct terms of each text, and how often it has them."""
+    data, offsets = text_bytes(text)
+    data = _AS_TERM[data]
+    found = words(Text(data, offsets))
+    ends = np.concatenate([[0], np.cumsum(found.ends - found.starts)]).astype(np.int32)
+    terms = pa.StringArray.from_buffers(len(found.hashes), pa.py_buffer(ends), pa.py_buffer(data[data != 0x20])).dictionary_encode()
+    known = max(1, len(terms.dictionary))
+    cells, times = np.unique(np.repeat(np.arange(len(text)) * known, np.diff(found.first)) + terms.indices.to_numpy(), return_counts=True)
+    entries = pa.StructArray.from_arrays([terms.dictionary.take(pa.array(cells % known)), pa.array(times, pa.int32())], ["term", "n"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(cells, np.arange(len(text) + 1) * known), pa.int32()), entries)
 
 
 def _groups(docs: DataFrame, counts: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def test_main_text(spark, page_rows):
 @pytest.mark.parametrize("small_tasks", [False, True])
 def test_source_divergence(spark, monkeypatch, small_tasks):
     if small_tasks:
-        for name, size in (("FITTED_TERMS", 60), ("BLOCK", 2), ("TASK_COUNTS", 50)):
+        for name, size in (("BLOCK", 2), ("TASK_COUNTS", 50)):
             monkeypatch.setattr(divergence, name, size)
     draw = random.Random(5)
     words = ["".join(draw.choice("abBeéß語") for _ in range(draw.randint(1, 3))) for _ in range(120)]
