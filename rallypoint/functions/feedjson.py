@@ -13,6 +13,8 @@ stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ ABSENT, NULL, BOOLEAN, STRING, NUMBER, OBJECT, ARRAY = (
 
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 _NUMERIC_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_END_OF_BODY = uuid.uuid4().hex
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -82,11 +85,11 @@ def parse_body(body: Column) -> Column:
     """The JSON value of ``body``, or null when the text is not exactly one JSON value.
 
     The parser stops after the first value and ignores what follows, so the text is
-    parsed as the first element of an array that ends with a marker: text after the
-    value then breaks the array or changes its length.
+    parsed as the first element of an array whose second is a marker that no text can
+    know: text after the value then breaks the array or moves the marker.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end-of-body"]')))
-    whole = F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_OF_BODY}"]')))
+    whole = F.try_variant_get(wrapped, "$[1]", "string") == _END_OF_BODY
     return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 

@@ -15,8 +15,9 @@ from rallypoint.plans import competitions as comp
 from rallypoint.plans import dashboard, folded
 from rallypoint.plans import rankings as rk
 from rallypoint.plans import venues as ven
-from rallypoint.session import configure
-from rallypoint.sources.tables import read_table, read_tables
+from rallypoint.session import configure, new_run_dir
+from rallypoint.sources.documents import decoded_documents
+from rallypoint.sources.tables import Load, copy_tables, read_table, read_tables
 
 
 def _t(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
@@ -180,82 +181,67 @@ def namesake_report(spark, location):
 
 # feed documents
 
-def _docs(spark: SparkSession, location: str, reuse: bool = False) -> DataFrame:
-    """Distinct feed documents, decoded once.
-
-    A job that reads the documents once decodes them in the same pass. A job that
-    reads them several times (``reuse``) checkpoints the decoded documents to the
-    shared folder first, so each body is parsed once and nothing stays cached in
-    executor memory afterwards. The raw body is dropped after decoding (its length is kept).
-    """
-    from rallypoint.operators.feeds import parse_documents
-    configure(spark)
-    raw = spark.read.parquet(f"{location}/feed_documents.parquet")
-    docs = parse_documents(raw).drop("body")
-    return docs.checkpoint(eager=True) if reuse else docs
-
-
 def parse_feed_documents(spark, location):
-    return _docs(spark, location).select("document_id", "batch_id", "feed", "fetched_at", "status",
+    return decoded_documents(spark, location).select("document_id", "batch_id", "feed", "fetched_at", "status",
                                          "body_chars")
 
 
 def feed_lists(spark, location):
     from rallypoint.operators import feeds
-    return feeds.feed_lists(_docs(spark, location))
+    return feeds.feed_lists(decoded_documents(spark, location))
 
 
 def explode_category_competitions(spark, location):
     from rallypoint.operators import feeds
-    return feeds.explode_category_competitions(_docs(spark, location))
+    return feeds.explode_category_competitions(decoded_documents(spark, location))
 
 
 def explode_complex_venues(spark, location):
     from rallypoint.operators import feeds
-    return feeds.explode_complex_venues(_docs(spark, location))
+    return feeds.explode_complex_venues(decoded_documents(spark, location))
 
 
 def split_ranking_items(spark, location):
     from rallypoint.operators import feeds
-    return feeds.split_ranking_items(_docs(spark, location))
+    return feeds.split_ranking_items(decoded_documents(spark, location))
 
 
 def normalize_categories(spark, location):
     from rallypoint.operators import feeds
-    return feeds.category_rows(_docs(spark, location)).select(
+    return feeds.category_rows(decoded_documents(spark, location)).select(
         "document_id", F.col("item_pos").cast("int"), "category_id", "category_name")
 
 
 def normalize_competitions(spark, location):
     from rallypoint.operators import feeds
-    return feeds.competition_rows(_docs(spark, location)).select(
+    return feeds.competition_rows(decoded_documents(spark, location)).select(
         "document_id", "branch", F.col("outer_pos").cast("int"), F.col("item_pos").cast("int"),
         "competition_id", "competition_name", "parent_id", "type", "gender", "category_id")
 
 
 def normalize_complexes(spark, location):
     from rallypoint.operators import feeds
-    return feeds.complex_rows(_docs(spark, location)).select(
+    return feeds.complex_rows(decoded_documents(spark, location)).select(
         "document_id", F.col("item_pos").cast("int"), "complex_id", "complex_name")
 
 
 def normalize_venues(spark, location):
     from rallypoint.operators import feeds
-    return feeds.venue_rows(_docs(spark, location)).select(
+    return feeds.venue_rows(decoded_documents(spark, location)).select(
         "document_id", F.col("complex_pos").cast("int"), F.col("item_pos").cast("int"), "venue_id",
         "venue_name", "city_name", "country_name", "country_code", "timezone", "complex_id")
 
 
 def normalize_competitors(spark, location):
     from rallypoint.operators import feeds
-    return feeds.competitor_rows(_docs(spark, location)).select(
+    return feeds.competitor_rows(decoded_documents(spark, location)).select(
         "document_id", F.col("item_pos").cast("int"), "competitor_id", "name", "country",
         "country_code", "abbreviation")
 
 
 def normalize_rankings(spark, location):
     from rallypoint.operators import feeds
-    return feeds.ranking_rows(_docs(spark, location)).select(
+    return feeds.ranking_rows(decoded_documents(spark, location)).select(
         "document_id", F.col("item_pos").cast("int"), "rank_pos", "movement", "points",
         "competitions_played", "competitor_id", "ranking_date",
         feeds.bad_columns("competitor_rankings").alias("bad_columns"))
@@ -263,17 +249,17 @@ def normalize_rankings(spark, location):
 
 def check_required_columns(spark, location):
     from rallypoint.operators import checks
-    return checks.check_required_columns(_docs(spark, location, reuse=True))
+    return checks.check_required_columns(decoded_documents(spark, location))
 
 
 def conform_types_and_lengths(spark, location):
     from rallypoint.operators import checks
-    return checks.conform_types_and_lengths(_docs(spark, location, reuse=True))
+    return checks.conform_types_and_lengths(decoded_documents(spark, location))
 
 
 def check_references(spark, location):
     from rallypoint.operators import checks, feeds
-    docs = _docs(spark, location, reuse=True)
+    docs = decoded_documents(spark, location)
     rows = {t: fn(docs) for t, fn in feeds.ROWS.items()}
     stored = read_tables(spark, location, ("categories", "competitions", "complexes", "competitors"))
     return checks.reference_violations(rows, stored)
@@ -281,90 +267,85 @@ def check_references(spark, location):
 
 def feed_key_usage(spark, location):
     from rallypoint.operators import checks
-    return checks.feed_key_usage(_docs(spark, location, reuse=True))
+    return checks.feed_key_usage(decoded_documents(spark, location))
 
 
 # merges and loads (each run writes under a fresh folder of the shared folder)
 
-def _feed_documents(spark: SparkSession, location: str) -> DataFrame:
+def _new_location(spark: SparkSession, location: str, label: str) -> str:
+    """A copy of the tables of ``location`` that a job may load into."""
     configure(spark)
-    return spark.read.parquet(f"{location}/feed_documents.parquet")
-
-
-def _store(spark: SparkSession, location: str, label: str):
-    from rallypoint.session import new_run_dir
-    from rallypoint.sources.tables import TableStore
-    return TableStore(spark, new_run_dir(spark, label), base=location)
+    return copy_tables(spark, location, new_run_dir(spark, label))
 
 
 def latest_by_key(spark, location):
     from rallypoint.plans.loads import FeedBatch, latest_competitions
-    batch = FeedBatch(_feed_documents(spark, location))
-    return latest_competitions(batch.rows("competitions"))
+    return latest_competitions(FeedBatch(decoded_documents(spark, location)).rows("competitions"))
 
 
 def upsert_by_key(spark, location):
     from rallypoint.plans.loads import FeedBatch, upsert_complexes
-    store = _store(spark, location, "upsert-complexes")
-    batch = FeedBatch(_feed_documents(spark, location))
-    merged = upsert_complexes(batch.rows("complexes"), store.read("complexes"))
-    store.write("complexes", merged, "upsert")
-    store.commit("upsert", tables=["complexes"])
-    return store.read("complexes")
+    load = Load(spark, _new_location(spark, location, "upsert-complexes"))
+    batch = FeedBatch(decoded_documents(spark, location))
+    load.write("complexes", upsert_complexes(batch.rows("complexes"), load.read("complexes")))
+    load.finish()
+    return read_table(spark, load.location, "complexes")
 
 
-def append_rankings_with_ids(spark, location):
+def append_rankings_with_ids(spark, location, target=None):
+    """Appends to the tables of ``target`` (by default a new copy of those of ``location``); returns the new rows."""
     from rallypoint.plans.loads import FeedBatch, append_rankings_with_ids as append
-    batch = FeedBatch(_feed_documents(spark, location))
-    return append(batch.rows("competitor_rankings"), read_table(spark, location, "competitor_rankings"))
+    load = Load(spark, target or _new_location(spark, location, "append-rankings"))
+    rows = append(load, FeedBatch(decoded_documents(spark, location)))
+    load.finish()
+    return rows
 
 
-def _load(spark, location, tables, result_table):
-    from rallypoint.operators.feeds import COMPETITIONS_FEED
+def _load(spark, location, tables):
     from rallypoint.plans.loads import FeedBatch, load_feed
-    store = _store(spark, location, f"load-{result_table}")
-    batch = FeedBatch(_feed_documents(spark, location))
-    load_feed(store, batch, COMPETITIONS_FEED, "load", tables=tables)
-    return store.read(result_table)
+    load = Load(spark, _new_location(spark, location, f"load-{tables[-1]}"))
+    load_feed(load, FeedBatch(decoded_documents(spark, location)), tables=tables)
+    load.finish()
+    return read_table(spark, load.location, tables[-1])
 
 
 def load_categories_feed(spark, location):
-    return _load(spark, location, ("categories",), "categories")
+    return _load(spark, location, ("categories",))
 
 
 def load_competitions_feed(spark, location):
-    return _load(spark, location, ("categories", "competitions"), "competitions")
+    return _load(spark, location, ("categories", "competitions"))
 
 
 def load_complexes_feed(spark, location):
-    return _load(spark, location, ("complexes", "venues"), "venues")
+    return _load(spark, location, ("complexes", "venues"))
 
 
 def load_competitors_feed(spark, location):
-    return _load(spark, location, ("competitors",), "competitors")
+    return _load(spark, location, ("competitors",))
 
 
 def load_rankings_feed(spark, location):
-    return _load(spark, location, ("competitors", "competitor_rankings"), "competitor_rankings")
+    return _load(spark, location, ("competitors", "competitor_rankings"))
 
 
-def load_all_feeds(spark, location):
+def load_all_feeds(spark, location, target=None):
+    """Loads into ``target``, whose tables every analysis can read then (by default a new copy of those of ``location``)."""
     from rallypoint.plans.loads import load_all
-    store = _store(spark, location, "load-all")
-    return load_all(store, _feed_documents(spark, location))
+    return load_all(spark, decoded_documents(spark, location), target or _new_location(spark, location, "load-all"))
 
 
 def resume_load_after_stop(spark, location):
     """Load batch by batch, stop half-way with the next batch half written, then start
     again over all batches (the loaded ones re-sent); returns the final rankings."""
     from rallypoint.plans.loads import load_batches
-    store = _store(spark, location, "resume")
-    docs = _feed_documents(spark, location)
+    target = _new_location(spark, location, "resume")
+    docs = decoded_documents(spark, location)
     batches = docs.select("batch_id").distinct().count()
     half = max(batches // 2, 1)
-    load_batches(store, docs, stop_after=half, leave_partial=True, batches_per_commit=half)
-    load_batches(store, docs, batches_per_commit=batches)
-    return store.read("competitor_rankings")
+    load_batches(spark, docs, target, stop_after=half, leave_partial=True, batches_per_load=half)
+    load_batches(spark, docs, target, batches_per_load=batches)
+    return read_table(spark, target, "competitor_rankings")
 
 
 # hierarchy
@@ -384,11 +365,11 @@ def quarantine_orphans_until_stable(spark, location):
     from rallypoint.operators.hierarchy import quarantine_orphans
     competitions, categories = _t(spark, location, "competitions", "categories")
     kept, removed = quarantine_orphans(competitions, categories)
-    store = _store(spark, location, "quarantine")
-    store.write("competitions", kept, "clean")
-    store.write_side("quarantine", competitions.join(removed, "competition_id"), "clean")
-    store.commit("clean", tables=["competitions"])
-    return store.read_side("quarantine").select("competition_id", "round")
+    load = Load(spark, _new_location(spark, location, "quarantine"))
+    load.write("competitions", kept)
+    quarantined = load.write("quarantined_competitions", competitions.join(removed, "competition_id"))
+    load.finish()
+    return quarantined.select("competition_id", "round")
 
 
 # sketches
@@ -418,7 +399,8 @@ def fetch_outcomes(spark, location):
 
 def late_documents(spark, location):
     from rallypoint.sources.fetch_log import late_documents as late
-    return late(_feed_documents(spark, location))
+    configure(spark)
+    return late(spark.read.parquet(f"{location}/feed_documents.parquet"))
 
 
 # tables and SQL
@@ -437,51 +419,37 @@ def run_sql_query(spark, location, sql=None, params=None):
     return run_sql(spark, location, sql, params)
 
 
-# streams (run to the end of the available input, then read the maintained table)
+# streams (run to the end of the available input, then read their result)
 
-def _stream_input(spark: SparkSession, location: str, table: str, run_dir: str, parts: int = 4) -> str:
-    """A copy of one table split into files by a key, so the stream sees several arrivals."""
-    path = f"{run_dir}/input/{table}"
-    spark.read.parquet(f"{location}/{table}.parquet").repartition(parts).write.parquet(path)
-    return path
+def _arrivals(location: str, table: str) -> str:
+    """A pattern for the files of a table, be it one file or a folder, as streams read them."""
+    return f"{location}/{table}.parquet*"
 
 
 def stream_fetch_health(spark, location):
-    from rallypoint.session import new_run_dir
-    from rallypoint.streaming.jobs import read_versioned, start_fetch_health
+    from rallypoint.streaming.jobs import read_fetch_health, start_fetch_health
     configure(spark)
-    run = new_run_dir(spark, "stream-fetch-health")
-    source = _stream_input(spark, location, "fetch_attempts", run)
-    start_fetch_health(spark, source, f"{run}/health", f"{run}/checkpoint").awaitTermination()
-    return read_versioned(spark, f"{run}/health")
+    checkpoint = new_run_dir(spark, "stream-fetch-health")
+    start_fetch_health(spark, _arrivals(location, "fetch_attempts"), checkpoint).awaitTermination()
+    return read_fetch_health(spark, checkpoint)
 
 
 def stream_latest_ranking(spark, location):
-    from rallypoint.session import new_run_dir
-    from rallypoint.streaming.jobs import read_versioned, start_latest_ranking
+    from rallypoint.streaming.jobs import read_latest_ranking, start_latest_ranking
     configure(spark)
-    run = new_run_dir(spark, "stream-latest-ranking")
-    source = _stream_input(spark, location, "competitor_rankings", run)
+    checkpoint = new_run_dir(spark, "stream-latest-ranking")
     competitors = read_table(spark, location, "competitors")
-    start_latest_ranking(spark, source, competitors, f"{run}/latest", f"{run}/checkpoint").awaitTermination()
-    return read_versioned(spark, f"{run}/latest")
+    start_latest_ranking(spark, _arrivals(location, "competitor_rankings"), competitors, checkpoint).awaitTermination()
+    return read_latest_ranking(spark, checkpoint)
 
 
 def stream_rankings_feed_load(spark, location):
-    from rallypoint.session import new_run_dir
-    from rallypoint.sources.tables import TableStore
     from rallypoint.streaming.jobs import start_rankings_feed_load
-    configure(spark)
-    run = new_run_dir(spark, "stream-rankings-load")
-    path = f"{run}/input/feed_documents"
-    # deliveries arrive in batch_id order, one file per group of batches
-    (spark.read.parquet(f"{location}/feed_documents.parquet").repartitionByRange(4, "batch_id")
-     .write.parquet(path))
-    store = TableStore(spark, f"{run}/store", base=location)
-    start_rankings_feed_load(spark, path, store, f"{run}/checkpoint").awaitTermination()
-    return store.read("competitor_rankings")
+    target = _new_location(spark, location, "stream-rankings-load")
+    start_rankings_feed_load(spark, _arrivals(location, "feed_documents"), target, new_run_dir(spark, "stream")).awaitTermination()
+    return read_table(spark, target, "competitor_rankings")
 
 
 def feed_violation_summary(spark, location):
     from rallypoint.operators import checks
-    return checks.feed_violation_summary(_docs(spark, location, reuse=True))
+    return checks.feed_violation_summary(decoded_documents(spark, location))

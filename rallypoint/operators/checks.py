@@ -9,7 +9,7 @@ item by document and path, so a loader can reject whole documents.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,7 @@ def _explode_hits(rows: DataFrame, hits: list[Column], cols: list[str]) -> DataF
         *cols, "_hit.*")
 
 
+@cache
 def _required_hits(table: str) -> list[Column]:
     return [F.when(F.col(c).isNull() & (F.col(f"{c}__kind").isin(J.ABSENT, J.NULL)
                                         | ((F.col(f"{c}__kind") == J.STRING) & (F.col(f"{c}__raw") == ""))),
@@ -43,6 +44,7 @@ def _required_hits(table: str) -> list[Column]:
             for c in REQUIRED[table]]
 
 
+@cache
 def _conform_hits(table: str) -> list[Column]:
     spec = TABLES[table]
     hits = []

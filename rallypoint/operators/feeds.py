@@ -1,8 +1,8 @@
 """Feed documents to flat rows: parse, choose item lists, unnest, normalise.
 
 One document is one row, so parsing and unnesting are narrow (no shuffle) and scale
-with the number of documents. The only shuffle is the dedup of documents delivered
-twice (copies share a document_id). Each normalised row carries its document, its
+with the number of documents. Finding documents delivered twice (copies share a
+document_id) moves ids only. Each normalised row carries its document, its
 ``path`` inside the document (written with the keys actually used) and a load-order
 key, so later steps can pick the last write per key without a driver-side loop.
 """
@@ -10,12 +10,14 @@ key, so later steps can pick the last write per key without a driver-side loop.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rallypoint.functions import feedjson as J
 from rallypoint.schemas import TABLES
+from rallypoint.session import kept
 
 DOC_COLUMNS = ["document_id", "request_id", "batch_id", "feed", "fetched_at"]
 
@@ -33,8 +35,15 @@ FEED_LISTS = {COMPETITIONS_FEED: ("categories", "competitions"), COMPLEXES_FEED:
 
 
 def distinct_documents(feed_documents: DataFrame) -> DataFrame:
-    """One row per document_id; repeated deliveries are identical copies."""
-    return feed_documents.dropDuplicates(["document_id"])
+    """One row per document_id; repeated deliveries are identical copies.
+
+    The repeated ids are found and written first. They are few, so the joins with them leave the
+    documents where they are, and only the copies themselves are moved.
+    """
+    repeated = kept(feed_documents.groupBy("document_id").count().where("count > 1").select("document_id"), "repeated-documents")
+    once = feed_documents.join(repeated, "document_id", "left_anti")
+    copies = feed_documents.join(repeated, "document_id", "left_semi")
+    return once.unionByName(copies.dropDuplicates(["document_id"]))
 
 
 def parse_documents(feed_documents: DataFrame) -> DataFrame:
@@ -240,10 +249,10 @@ def _default_value(item: Column, field: Field) -> Column:
     return F.lit(field.default)
 
 
-def _convert(v: Column, k: Column, field: Field) -> Column:
-    if field.type == "int":
+def _convert(v: Column, k: Column, field_type: str) -> Column:
+    if field_type == "int":
         return J.int_of(v, k)
-    if field.type == "date":
+    if field_type == "date":
         return J.date_of(v, k)
     return J.text_of(v, k)
 
@@ -252,41 +261,40 @@ def _field_value(item: Column, field: Field) -> Column:
     """The final value of one field, for callers that need only the value."""
     chosen, _, use_default = _choose(item, field)
     return F.when(use_default, _default_value(item, field)).otherwise(
-        _convert(chosen, J.kind(chosen), field))
+        _convert(chosen, J.kind(chosen), field.type))
 
 
-def _field_columns(f: Field, c_: str) -> list[Column]:
-    """value, source, kind, bad flag and bad value of one field, as CASEs over its staged operands.
+def _described(values: Column, field_type: str) -> Column:
+    """Each variant of an array as a struct: its kind, truthiness and converted value, whether it is bad, and how it read if so.
 
-    Operand ``i`` of column c is staged as ``c__o{i}`` (variant), ``c__k{i}`` (kind),
-    ``c__t{i}`` (truthy) and ``c__x{i}`` (converted value); the outputs only pick
-    among them, so the expression grows linearly with the number of operands.
+    One lambda serves all fields, so the generated code stays small however many a table has.
     """
+    kinds = F.transform(values, lambda v: F.struct(v.alias("v"), J.kind(v).alias("kind")))
+    read = F.transform(kinds, lambda o: F.struct(o["v"].alias("v"), o["kind"].alias("kind"), _convert(o["v"], o["kind"], field_type).alias("value")))
+    return F.transform(read, lambda o: F.struct(
+        o["kind"].alias("kind"), o["value"].alias("value"), J.truthy(o["v"], o["kind"]).alias("truthy"),
+        (~o["kind"].isin(J.ABSENT, J.NULL) & o["value"].isNull()).alias("bad"),
+        F.when(~o["kind"].isin(J.ABSENT, J.NULL) & o["value"].isNull(), J.raw_text(o["v"], o["kind"])).alias("raw")))
+
+
+def _field_columns(f: Field, operands: list[Column], prefix: Column) -> list[Column]:
+    """value, source, kind, bad flag and bad value of one field, picked from its described operands."""
     c = f.column
-    n = len(f.operands)
     labels = [".".join(p) for p in f.operands]
-    o = [F.col(f"{c}__o{i}") for i in range(n)]
-    k = [F.col(f"{c}__k{i}") for i in range(n)]
-    x = [F.col(f"{c}__x{i}") for i in range(n)]
-    bad = [~k[i].isin(J.ABSENT, J.NULL) & x[i].isNull() for i in range(n)]
-    raw = [F.when(bad[i], J.raw_text(o[i], k[i])) for i in range(n)]
-    if not f.has_alternatives:
-        return [x[0].alias(c), F.lit(labels[0]).alias(f"{c}__src"), k[0].alias(f"{c}__kind"),
-                bad[0].alias(f"{c}__bad"), raw[0].alias(f"{c}__raw")]
+    none = F.lit(None)
     if f.default is NO_DEFAULT:
-        value, src, kind, flag, given = x[-1], F.lit(labels[-1]), k[-1], bad[-1], raw[-1]
+        last = operands[-1]
+        value, src, kind, flag, given = last["value"], F.lit(labels[-1]), last["kind"], last["bad"], last["raw"]
     else:
-        value = F.col(f"{c}__prefix") if f.default == NAME_PREFIX else F.lit(f.default)
-        src, kind, flag, given = F.lit("default"), F.lit("default"), F.lit(False), F.lit(None).cast("string")
-    for i in reversed(range(n)):
-        t = F.col(f"{c}__t{i}")
-        value = F.when(t, x[i]).otherwise(value)
-        src = F.when(t, F.lit(labels[i])).otherwise(src)
-        kind = F.when(t, k[i]).otherwise(kind)
-        flag = F.when(t, bad[i]).otherwise(flag)
-        given = F.when(t, raw[i]).otherwise(given)
-    return [value.alias(c), src.alias(f"{c}__src"), kind.alias(f"{c}__kind"), flag.alias(f"{c}__bad"),
-            given.alias(f"{c}__raw")]
+        value = prefix if f.default == NAME_PREFIX else F.lit(f.default)
+        src, kind, flag, given = F.lit("default"), F.lit("default"), F.lit(False), none.cast("string")
+    for o, label in reversed(list(zip(operands, labels))) if f.has_alternatives else ():
+        value = F.when(o["truthy"], o["value"]).otherwise(value)
+        src = F.when(o["truthy"], F.lit(label)).otherwise(src)
+        kind = F.when(o["truthy"], o["kind"]).otherwise(kind)
+        flag = F.when(o["truthy"], o["bad"]).otherwise(flag)
+        given = F.when(o["truthy"], o["raw"]).otherwise(given)
+    return [value.alias(c), src.alias(f"{c}__src"), kind.alias(f"{c}__kind"), flag.alias(f"{c}__bad"), given.alias(f"{c}__raw")]
 
 
 def normalize(items: DataFrame, table: str, item_col: str = "item") -> DataFrame:
@@ -296,39 +304,32 @@ def normalize(items: DataFrame, table: str, item_col: str = "item") -> DataFrame
     it, or 'default'), ``c__kind`` (JSON kind of the chosen operand, or 'default'),
     ``c__bad`` (a value is there but has the wrong type or cannot be converted) and
     ``c__raw`` (that value as the feed gave it, else null).
-    Three projections (lookups; kinds, truthiness and conversions; choice) keep each
-    generated method small enough for whole-stage code generation.
+    Three projections follow each other: the operands of all fields are looked up, then
+    described, then each field picks its own.
     """
-    spec = SPECS[table]
-    item = F.col(item_col)
     keep = [c for c in items.columns if c != item_col]
-    lookups = []
-    for f in spec:
-        lookups += [J.get(item, *p).alias(f"{f.column}__o{i}") for i, p in enumerate(f.operands)]
-        if f.default == NAME_PREFIX:
-            lookups.append(J.get(item, "name").alias(f"{f.column}__name"))
-    s1 = items.select(*keep, *lookups)
-    staged = []
-    for f in spec:
-        c = f.column
-        for i in range(len(f.operands)):
-            o = F.col(f"{c}__o{i}")
-            kd = J.kind(o)
-            staged += [o, kd.alias(f"{c}__k{i}"), _convert(o, kd, f).alias(f"{c}__x{i}")]
-            if f.has_alternatives:
-                staged.append(J.truthy(o, kd).alias(f"{c}__t{i}"))
+    operands, described, fields = _projections(table, item_col)
+    return items.select(*keep, *operands).select(*keep, *described).select(*keep, *fields)
+
+
+@cache
+def _projections(table: str, item_col: str) -> tuple[list[Column], list[Column], list[Column]]:
+    """The columns of the three projections; built once, as each of their thousands of parts is a call to the JVM."""
+    places: dict[str, list[tuple[str, ...]]] = {}
+    for f in SPECS[table]:
+        places.setdefault(f.type, []).extend(f.operands)
+    operands = [F.array(*(J.get(F.col(item_col), *path) for path in paths)).alias(f"_{kind}") for kind, paths in places.items()]
+    described = [_described(F.col(f"_{kind}"), kind).alias(f"_{kind}") for kind in places]
+    operand = lambda kind, path: F.get(f"_{kind}", places[kind].index(path))
+    fields = []
+    for f in SPECS[table]:
+        prefix = None
         if f.default == NAME_PREFIX:
-            nm = F.col(f"{c}__name")
-            kn = J.kind(nm)
-            staged.append(F.when(J.truthy(nm, kn), F.substring(J.text_of(nm, kn), 1, 10))
-                          .otherwise(F.lit("")).alias(f"{c}__prefix"))
-    s2 = s1.select(*keep, *staged)
-    schema = TABLES[table].schema
-    out = []
-    for f in spec:
-        value, *rest = _field_columns(f, f.column)
-        out += [value.cast(schema[f.column].dataType).alias(f.column), *rest]
-    return s2.select(*keep, *out)
+            name = operand("text", ("name",))
+            prefix = F.when(name["truthy"], F.substring(name["value"], 1, 10)).otherwise(F.lit(""))
+        value, *rest = _field_columns(f, [operand(f.type, path) for path in f.operands], prefix)
+        fields += [value.cast(TABLES[table].schema[f.column].dataType).alias(f.column), *rest]
+    return operands, described, fields
 
 
 def _order(branch: Column, outer: Column) -> Column:
@@ -395,6 +396,7 @@ ROWS = {"categories": category_rows, "competitions": competition_rows, "complexe
         "venues": venue_rows, "competitors": competitor_rows, "competitor_rankings": ranking_rows}
 
 
+@cache
 def bad_columns(table: str) -> Column:
     """Comma-separated columns whose values failed conversion, in column order ('' if none)."""
     cols = [f.column for f in SPECS[table]]

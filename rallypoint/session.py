@@ -61,3 +61,14 @@ def written(rows: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def kept(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once under the shared folder and read back.
+
+    Later steps read the files: nothing behind them runs again, not even after the loss of an
+    executor, and joins are planned with the true size.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

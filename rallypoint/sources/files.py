@@ -16,14 +16,7 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path``; empty when it does not exist."""
+def fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Changes whenever a file directly in the folder ``path`` (or the file itself) does."""
     fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-
-
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """A Spark write is complete once its ``_SUCCESS`` marker exists."""
-    return exists(spark, f"{path}/_SUCCESS")
+    return tuple(sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(p)))

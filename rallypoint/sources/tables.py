@@ -1,17 +1,17 @@
-"""Stored tables: scans, creation of absent tables, and versioned writes.
+"""Stored tables: plain Parquet folders, and loads that add to them.
 
-Parquet has no MERGE and overwriting a folder that is being read destroys it, so
-every merged table is written to a new version folder and readers take the newest
-committed one. Append-only tables (rankings) write one folder per batch and are read
-as the union of all committed folders. A version whose ``_SUCCESS`` marker is
-missing was interrupted and is ignored, so each write lands whole or not at all.
+A location is a folder with ``{table}.parquet`` for each table. A load writes to folders of its
+own inside these, ``{table}.parquet/load={id}``, and puts itself on the list in ``loads.parquet``
+last. Readers take finished loads only, so a load that stops part-way leaves no trace. Most tables
+are written whole, and their newest load counts; rankings and reports only grow, and all of their
+loads count. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
-import re
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rallypoint.schemas import TABLES
@@ -30,9 +30,68 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], TABLES[name].schema)
 
 
+#: Tables to which loads only add rows: the rankings, and what loads report.
+GROWING = frozenset({"competitor_rankings", "rejected_rows", "unknown_references"})
+
+
+def finished_loads(spark: SparkSession, location: str) -> list[Row]:
+    """The finished loads of a location, oldest first: number, load, tables and batch_ids."""
+    path = f"{location}/loads.parquet"
+    return sorted(spark.read.parquet(path).collect()) if files.exists(spark, path) else []
+
+
+def table_paths(spark: SparkSession, location: str, name: str) -> list[str]:
+    """The folders whose files make up a table now; none if no load has written it."""
+    loads = finished_loads(spark, location)
+    if not loads:
+        plain = f"{location}/{name}.parquet"
+        return [plain] if files.exists(spark, plain) else []
+    paths = [f"{location}/{name}.parquet/load={x.load}" for x in loads if name in x.tables]
+    return paths if name in GROWING else paths[-1:]
+
+
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read one of the six tables stored as ``{location}/{name}.parquet``."""
-    return conform_schema(spark.read.parquet(f"{location}/{name}.parquet"), name)
+    """One of the six tables of a location, with the columns of its schema."""
+    paths = table_paths(spark, location, name)
+    return conform_schema(spark.read.parquet(*paths), name) if paths else empty_table(spark, name)
+
+
+class Load:
+    """One load into a location. What it writes counts once ``finish`` has been called."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark, self.location, self.id = spark, location.rstrip("/"), uuid.uuid4().hex
+        self.tables: list[str] = []
+
+    def read(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.location, name)
+
+    def written(self, name: str, columns: str) -> DataFrame:
+        """The rows of finished loads in the given columns (DDL); those that a file lacks are null."""
+        paths = table_paths(self.spark, self.location, name)
+        return self.spark.read.schema(columns).parquet(*paths) if paths else self.spark.createDataFrame([], columns)
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write this load's rows of a table, and read them back from the files."""
+        path = f"{self.location}/{name}.parquet/load={self.id}"
+        df.write.parquet(path)
+        self.tables.append(name)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def finish(self, batch_ids: list[int] = ()) -> None:
+        number = len(finished_loads(self.spark, self.location)) + 1
+        row = self.spark.createDataFrame([(number, self.id, self.tables, list(batch_ids))],
+                                         "number int, load string, tables array<string>, batch_ids array<bigint>")
+        row.coalesce(1).write.mode("append").parquet(f"{self.location}/loads.parquet")
+
+
+def copy_tables(spark: SparkSession, source: str, location: str) -> str:
+    """Start a new location with the six tables of another one; returns the new location."""
+    load = Load(spark, location)
+    for name in TABLE_NAMES:
+        load.write(name, read_table(spark, source, name))
+    load.finish()
+    return location
 
 
 def read_tables(spark: SparkSession, location: str, names=TABLE_NAMES) -> dict[str, DataFrame]:
@@ -64,160 +123,3 @@ def create_missing_tables(spark: SparkSession, location: str) -> DataFrame:
         counts = c if counts is None else counts.unionByName(c)
     meta = spark.createDataFrame(report, "table_name string, existed boolean, columns int")
     return meta.join(counts, "table_name").select("table_name", "existed", "columns", "rows")
-
-
-_VERSION = re.compile(r"^v=(\d+)-(.+)$")
-
-# load-order key kept beside rows merged by write order
-_ORD_TYPE = ("struct<fetched_at:timestamp,document_id:bigint,branch:int,outer:int,pos:int>")
-
-
-class TableStore:
-    """Versioned table folders under ``root``, seeded from a base location.
-
-    ``root/{table}/v=00000007-{tag}`` holds one full version of an upserted table, or
-    the new rows of an append-only table (rankings, whose new rows also keep their
-    ``document_id`` so the store knows which documents were appended). A version is
-    visible only once its tag is committed (``root/_commits/{tag}``), so a load that
-    stops part-way leaves no trace, and several tables can be committed together.
-    Tables without a visible version are read from ``base`` (a folder of
-    ``{table}.parquet`` files) or are empty. One writer at a time is assumed.
-    """
-
-    APPEND_ONLY = frozenset({"competitor_rankings"})
-
-    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.base = base
-
-    # commits
-
-    def committed_tags(self) -> set[str]:
-        d = f"{self.root}/_commits"
-        return {t for t in files.list_dirs(self.spark, d) if files.is_committed(self.spark, f"{d}/{t}")}
-
-    def commit(self, tag: str, batch_ids=(), tables=()) -> None:
-        """Make every version written under ``tag`` visible at once."""
-        info = self.spark.createDataFrame(
-            [(tag, list(batch_ids), list(tables))], "tag string, batch_ids array<bigint>, tables array<string>")
-        info.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_commits/{tag}")
-
-    def committed_batches(self) -> set[int]:
-        tags = self.committed_tags()
-        if not tags:
-            return set()
-        rows = self.spark.read.parquet(*[f"{self.root}/_commits/{t}" for t in tags]).select(
-            F.explode("batch_ids").alias("b")).distinct().collect()
-        return {r.b for r in rows}
-
-    # tables
-
-    def _versions(self, name: str, committed_only: bool = True) -> list[tuple[int, str]]:
-        tags = self.committed_tags() if committed_only else None
-        out = []
-        for d in files.list_dirs(self.spark, f"{self.root}/{name}"):
-            m = _VERSION.match(d)
-            if not m:
-                continue
-            if tags is not None and (m.group(2) not in tags
-                                     or not files.is_committed(self.spark, f"{self.root}/{name}/{d}")):
-                continue
-            out.append((int(m.group(1)), d))
-        return sorted(out)
-
-    def _base(self, name: str) -> DataFrame:
-        if self.base and files.exists(self.spark, f"{self.base}/{name}.parquet"):
-            return read_table(self.spark, self.base, name)
-        return empty_table(self.spark, name)
-
-    def _deltas(self, name: str) -> DataFrame | None:
-        paths = [f"{self.root}/{name}/{d}" for _, d in self._versions(name)]
-        return self.spark.read.parquet(*paths) if paths else None
-
-    def read(self, name: str, with_order: bool = False) -> DataFrame:
-        """The visible table; ``with_order`` adds the load-order key ``_ord`` of each row
-        (null for rows that no ordered write has touched)."""
-        if name in self.APPEND_ONLY:
-            df, deltas = self._base(name), self._deltas(name)
-            return df if deltas is None else df.unionByName(conform_schema(deltas, name))
-        versions = self._versions(name)
-        if not versions:
-            base = self._base(name)
-            return base.withColumn("_ord", F.lit(None).cast(_ORD_TYPE)) if with_order else base
-        raw = self.spark.read.parquet(f"{self.root}/{name}/{versions[-1][1]}")
-        out = conform_schema(raw, name)
-        if with_order:
-            order = raw["_ord"] if "_ord" in raw.columns else F.lit(None).cast(_ORD_TYPE)
-            out = raw.select(*out.columns, order.alias("_ord"))
-        return out
-
-    def version_key(self, name: str) -> tuple:
-        """Identifies what ``read(name)`` returns now; it changes with every commit touching the table."""
-        return (name, tuple(d for _, d in self._versions(name)))
-
-    def cached(self, name: str) -> DataFrame:
-        """The table persisted for repeated queries, tied to its current version.
-
-        A commit that changes the table makes the next call read and cache the new
-        version and release the old one, so a cache never serves a replaced table.
-        """
-        key = self.version_key(name)
-        cache = self.__dict__.setdefault("_cache", {})
-        old = cache.get(name)
-        if old is not None and old[0] == key:
-            return old[1]
-        if old is not None:
-            old[1].unpersist()
-        df = self.read(name).persist()
-        cache[name] = (key, df)
-        return df
-
-    def max_value(self, name: str, column: str) -> int | None:
-        """The greatest value of a column of an append-only table (one column is read)."""
-        sources = [self._base(name)]
-        deltas = self._deltas(name)
-        if deltas is not None:
-            sources.append(deltas)
-        values = [s.agg(F.max(column)).first()[0] for s in sources]
-        values = [v for v in values if v is not None]
-        return max(values) if values else None
-
-    def appended_documents(self, name: str = "competitor_rankings") -> DataFrame:
-        """document_id of every document whose rows an append-only table already holds."""
-        deltas = self._deltas(name)
-        if deltas is None:
-            return self.spark.createDataFrame([], "document_id bigint")
-        return deltas.select("document_id").distinct()
-
-    def write(self, name: str, df: DataFrame, tag: str, extra: tuple[str, ...] = ()) -> str:
-        """Write a new, not yet visible version: a full table, or new rows of an append-only table."""
-        versions = self._versions(name, committed_only=False)
-        number = versions[-1][0] + 1 if versions else 1
-        path = f"{self.root}/{name}/v={number:08d}-{tag}"
-        spec = TABLES[name]
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
-        if name in self.APPEND_ONLY:
-            cols.append(F.col("document_id").cast("bigint"))
-        cols += [F.col(c) for c in extra]
-        out = df.select(*cols)
-        out.write.mode("overwrite").parquet(path)
-        return path
-
-    # side tables: rejected rows, quarantine, reports
-
-    def write_side(self, name: str, df: DataFrame, tag: str) -> str:
-        path = f"{self.root}/_{name}/{tag}"
-        df.write.mode("overwrite").parquet(path)
-        return path
-
-    def read_side(self, name: str) -> DataFrame | None:
-        tags = self.committed_tags()
-        d = f"{self.root}/_{name}"
-        # a side folder is named by the tag of the load that wrote it, optionally with a suffix
-        dirs = [t for t in files.list_dirs(self.spark, d)
-                if any(t == tag or t.startswith(tag + "-") for tag in tags)
-                and files.is_committed(self.spark, f"{d}/{t}")]
-        if not dirs:
-            return None
-        return self.spark.read.parquet(*[f"{d}/{t}" for t in dirs])

@@ -1,23 +1,22 @@
 """Continuous versions of the fetch-log, ranking and load jobs.
 
-Each query reads its source with ``readStream`` and commits results through
-``foreachBatch`` into a versioned table store, so a restart resumes from the
-streaming checkpoint and a replayed micro-batch cannot apply twice: upserts are
-idempotent, and appends skip documents the store already holds.
+Running results live in the state that Spark keeps for a streaming aggregation, under the
+query's checkpoint: a restarted query goes on from there, and ``read_*`` functions query the state
+of the last finished micro-batch like a table. The load applies each micro-batch through
+``foreachBatch``; a replayed one adds nothing, as the tables know their documents.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rallypoint.plans.loads import FeedBatch, load_rankings, load_upsert_table
+from rallypoint.operators.feeds import RANKINGS_FEED, parse_documents
+from rallypoint.plans.loads import FeedBatch, load_feed
 from rallypoint.schemas import FEED_DOCUMENTS, FETCH_ATTEMPTS, TABLES
-from rallypoint.sources import files
-from rallypoint.sources.tables import TableStore
+from rallypoint.session import kept
+from rallypoint.sources.tables import Load
 
 FETCH_HEALTH_SQL = """
 SELECT feed, CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*) AS attempts,
@@ -28,114 +27,85 @@ SELECT feed, CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*) AS a
 FROM fetch_attempts GROUP BY 1, 2
 """
 
-HEALTH_COLUMNS = ["feed", "day", "attempts", "ok", "throttled", "no_response", "other_errors"]
-
-
-def fetch_health_counts(attempts: DataFrame) -> DataFrame:
-    """Per feed and UTC day of requested_at: attempts and their outcome classes."""
-    status = F.col("status_code")
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("requested_at") / 86400).cast("int"))
-    return attempts.groupBy(F.col("feed"), day.alias("day")).agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.count(F.when(status == 200, 1)).alias("ok"),
-        F.count(F.when(status.isin(429, 503), 1)).alias("throttled"),
-        F.count(F.when(status.isNull(), 1)).alias("no_response"),
-        F.count(F.when(status.isNotNull() & ~status.isin(200, 429, 503), 1)).alias("other_errors"))
+OUTCOMES = ["ok", "throttled", "no_response", "other_errors"]
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    """The complete versions of a table, oldest first."""
-    return sorted(d for d in files.list_dirs(spark, path) if files.is_committed(spark, f"{path}/{d}"))
+def _start(results: DataFrame, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Run a streaming aggregation for its state alone."""
+    writer = results.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def _upsert_into(path: str, key: list[str]):
-    """foreachBatch sink: replace the rows of the changed keys in a versioned Parquet table.
+def start_fetch_health(spark: SparkSession, source: str, checkpoint: str, max_files: int = 1000,
+                       available_now: bool = True) -> StreamingQuery:
+    """Count fetch attempts by feed, UTC day of requested_at and outcome.
 
-    Every attempt writes a new folder from the newest version of an earlier micro-batch, so
-    a replay neither reads what it overwrites nor applies its rows twice.
+    No watermark: an attempt that arrives late still counts. The state holds a number for each
+    feed, day and outcome, so it stays small.
     """
+    attempts = spark.readStream.schema(FETCH_ATTEMPTS).option("maxFilesPerTrigger", max_files).parquet(source)
+    status = F.col("status_code")
+    outcome = (F.when(status == 200, "ok").when(status.isin(429, 503), "throttled").when(status.isNull(), "no_response")
+               .otherwise("other_errors"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("requested_at") / 86400).cast("int"))
+    group = F.struct("feed", day.alias("day"), outcome.alias("outcome"))
+    return _start(attempts.select(group.alias("group")).groupBy("group").count(), checkpoint, available_now)
 
-    def write(changed: DataFrame, epoch_id: int) -> None:
-        spark = changed.sparkSession
-        name = f"version-{epoch_id:012d}"
-        earlier = [v for v in _versions(spark, path) if v < name]
-        merged = changed
-        if earlier:
-            current = spark.read.parquet(f"{path}/{earlier[-1]}")
-            merged = current.join(changed.select(*key), key, "left_anti").unionByName(changed)
-        merged.write.parquet(f"{path}/{name}-{uuid.uuid4().hex[:8]}")
-
-    return write
-
-
-def read_versioned(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/{_versions(spark, path)[-1]}")
-
-
-def start_fetch_health(spark: SparkSession, source: str, out: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Stream fetch attempts into per (feed, day) health counts.
 
-    No watermark: an attempt that arrives late still counts. The state holds one small
-    row per (feed, day), so it stays bounded by days times feeds.
-    """
-    stream = spark.readStream.schema(FETCH_ATTEMPTS).option("maxFilesPerTrigger", 1).parquet(source)
-    agg = fetch_health_counts(stream)
-    writer = (agg.writeStream.outputMode("update").foreachBatch(_upsert_into(out, ["feed", "day"]))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+def read_fetch_health(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Per feed and day: attempts and their outcomes, as counted so far."""
+    counts = spark.read.format("statestore").load(checkpoint).select("key.group.*", "value.count")
+    number = lambda name: F.coalesce(F.sum(F.when(F.col("outcome") == name, F.col("count"))), F.lit(0)).alias(name)
+    return counts.groupBy("feed", "day").agg(F.sum("count").alias("attempts"), *map(number, OUTCOMES))
 
 
-def start_latest_ranking(spark: SparkSession, rankings_source: str, competitors: DataFrame, out: str,
-                         checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_latest_ranking(spark: SparkSession, source: str, competitors: DataFrame, checkpoint: str,
+                         max_files: int = 1000, available_now: bool = True) -> StreamingQuery:
     """Keep each stored competitor's latest ranking row while rows arrive in any order.
 
-    The aggregation keeps one row per competitor (``max_by`` on date, then smallest
-    rank, then smallest id), so an older week arriving late never replaces a newer one.
+    The state holds one row per competitor (``max_by`` on date, then smallest rank, then smallest
+    id), so an older week arriving late never replaces a newer one.
     """
-    schema = TABLES["competitor_rankings"].schema
-    rows = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(rankings_source)
+    rows = (spark.readStream.schema(TABLES["competitor_rankings"].schema).option("maxFilesPerTrigger", max_files).parquet(source)
             .filter(F.col("ranking_date").isNotNull() & F.col("competitor_id").isNotNull()))
     owned = rows.join(competitors.select("competitor_id", "name"), "competitor_id")
-    best = owned.groupBy("competitor_id").agg(
-        F.max_by(F.struct("name", "rank_id", "ranking_date", "rank_pos", "points", "movement"),
-                 F.struct("ranking_date", (-F.col("rank_pos")).alias("p"), (-F.col("rank_id")).alias("i")))
-        .alias("r"))
-    flat = best.select("competitor_id", "r.name", "r.rank_id", "r.ranking_date", "r.rank_pos", "r.points",
-                       "r.movement")
-    writer = (flat.writeStream.outputMode("update").foreachBatch(_upsert_into(out, ["competitor_id"]))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    best = F.max_by(F.struct("name", "rank_id", "ranking_date", "rank_pos", "points", "movement"),
+                    F.struct("ranking_date", (-F.col("rank_pos")).alias("p"), (-F.col("rank_id")).alias("i")))
+    return _start(owned.groupBy("competitor_id").agg(best.alias("row")), checkpoint, available_now)
+
+
+def read_latest_ranking(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Each competitor's latest ranking row among the rows that have arrived."""
+    state = spark.read.format("statestore").load(checkpoint)
+    best = state.schema["value"].dataType[0].name  # the row; what it was chosen by follows it
+    return state.select("key.competitor_id", f"value.{best}.*")
 
 
-def _apply_rankings_documents(store: TableStore):
-    """foreachBatch sink: load one micro-batch of rankings documents and commit it."""
+def _apply_rankings_documents(location: str):
+    """foreachBatch sink: load one micro-batch of rankings documents."""
 
     def apply(documents: DataFrame, epoch_id: int) -> None:
         if documents.isEmpty():
             return
-        batch = FeedBatch(documents)
-        tag = f"epoch-{epoch_id:012d}-{uuid.uuid4().hex[:8]}"
-        load_upsert_table(store, batch, "competitors", tag, by_write_order=True)
-        load_rankings(store, batch, tag)
-        store.commit(tag, tables=["competitors", "competitor_rankings"])
+        load = Load(documents.sparkSession, location)
+        batch = FeedBatch(kept(parse_documents(documents).drop("body"), "decoded-batch"))
+        load_feed(load, batch, [RANKINGS_FEED], by_write_order=True)
+        load.finish()
 
     return apply
 
 
-def start_rankings_feed_load(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
-                             max_files: int = 1, available_now: bool = True) -> StreamingQuery:
+def start_rankings_feed_load(spark: SparkSession, source: str, location: str, checkpoint: str,
+                             max_files: int = 1000, available_now: bool = True) -> StreamingQuery:
     """Load rankings documents as they are delivered: append rankings, upsert competitors.
 
-    Repeated deliveries append nothing (the store knows which documents it holds), and
+    Repeated deliveries append nothing (the rankings name the documents they came from), and
     competitor upserts compare load order, so a late document does not overwrite a
     later-fetched one.
     """
     docs = (spark.readStream.schema(FEED_DOCUMENTS).option("maxFilesPerTrigger", max_files).parquet(source)
-            .filter(F.col("feed") == "doubles_rankings"))
-    writer = (docs.writeStream.foreachBatch(_apply_rankings_documents(store))
+            .filter(F.col("feed") == RANKINGS_FEED))
+    writer = (docs.writeStream.foreachBatch(_apply_rankings_documents(location))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from rallypoint import jobs
 from rallypoint.plans.loads import FeedBatch, load_all, load_batches
 from rallypoint.schemas import FEED_DOCUMENTS, TABLES
-from rallypoint.sources.tables import TableStore
+from rallypoint.sources.documents import decoded_documents
+from rallypoint.sources.tables import Load, copy_tables, finished_loads, read_table
 
 # made-up feed documents with alias keys, falsy values and odd shapes
 COMPETITIONS_DOC = {
@@ -87,36 +88,51 @@ def test_rankings_feed(spark, small):
 
 
 def test_load_all_report_and_rerun(spark, small, tmp_path):
-    store = TableStore(spark, str(tmp_path / "store"), base=small)
-    docs = spark.read.parquet(f"{small}/feed_documents.parquet")
-    report = {r.table_name: r for r in load_all(store, docs).collect()}
+    target = copy_tables(spark, small, str(tmp_path / "tables"))
+    docs = decoded_documents(spark, small)
+    report = {r.table_name: r for r in load_all(spark, docs, target).collect()}
     assert report["competitor_rankings"].rows_written == 4
     assert report["competitor_rankings"].documents_rejected == 1
     assert all(r.status == "ok" for r in report.values())
-    before = {t: collections.Counter(store.read(t).collect()) for t in TABLES}
-    load_all(store, docs)
-    after = {t: collections.Counter(store.read(t).collect()) for t in TABLES}
-    assert before == after
-    rejected = store.read_side("rejected")
-    assert {(r.rule, r.column_name) for r in rejected.collect()} >= {("type", "points"), ("required", "rank_pos"),
-                                                                     ("type", "ranking_date")}
+    reports = ("rejected_rows", "unknown_references")
+    columns = "table_name string, column_name string, document_id bigint, path string, value string"
+    state = lambda: ({t: collections.Counter(read_table(spark, target, t).collect()) for t in TABLES},
+                     {t: collections.Counter(Load(spark, target).written(t, columns).collect()) for t in reports})
+    before = state()
+    load_all(spark, docs, target)
+    assert before == state()
+    rejected = Load(spark, target).written("rejected_rows", "table_name string, rule string, column_name string, path string, value string")
+    assert sorted(map(tuple, rejected.where("table_name = 'competitor_rankings'").collect())) == [
+        ("competitor_rankings", "required", "rank_pos", "$.rankings[1]", None),
+        ("competitor_rankings", "type", "points", "$.rankings[0]", "many"),
+        ("competitor_rankings", "type", "ranking_date", "$.rankings[1]", "2024-02-30")]
+
+
+def test_unfinished_load_leaves_no_trace(spark, small, tmp_path):
+    target = copy_tables(spark, small, str(tmp_path / "tables"))
+    load = Load(spark, target)
+    load.write("categories", spark.createDataFrame([("c", "Cup")], TABLES["categories"].schema))
+    assert read_table(spark, target, "categories").count() == 0 and len(finished_loads(spark, target)) == 1
+    load.finish([7])
+    assert [tuple(r) for r in read_table(spark, target, "categories").collect()] == [("c", "Cup")]
+    assert finished_loads(spark, target)[-1].batch_ids == [7]
 
 
 def test_resume_equals_single_run(spark, location, tmp_path):
-    docs = spark.read.parquet(f"{location}/feed_documents.parquet")
-    single = TableStore(spark, str(tmp_path / "single"), base=location)
-    load_batches(single, docs, batches_per_commit=10 ** 6)
-    resumed = TableStore(spark, str(tmp_path / "resumed"), base=location)
+    docs = decoded_documents(spark, location)
+    single = copy_tables(spark, location, str(tmp_path / "single"))
+    load_batches(spark, docs, single, batches_per_load=10 ** 6)
+    resumed = copy_tables(spark, location, str(tmp_path / "resumed"))
     half = max(docs.select("batch_id").distinct().count() // 2, 1)
-    load_batches(resumed, docs, stop_after=half, leave_partial=True, batches_per_commit=half)
+    load_batches(spark, docs, resumed, stop_after=half, leave_partial=True, batches_per_load=half)
     # the restart sees every batch again; the loaded ones are skipped
-    load_batches(resumed, docs, batches_per_commit=10 ** 6)
+    load_batches(spark, docs, resumed, batches_per_load=10 ** 6)
     for t in TABLES:
-        a, b = single.read(t), resumed.read(t)
+        a, b = read_table(spark, single, t), read_table(spark, resumed, t)
         if t == "competitor_rankings":
             a, b = a.drop("rank_id"), b.drop("rank_id")
         assert collections.Counter(a.collect()) == collections.Counter(b.collect()), t
-    ids = resumed.read("competitor_rankings").select("rank_id")
+    ids = read_table(spark, resumed, "competitor_rankings").select("rank_id")
     assert ids.count() == ids.distinct().count()
 
 
@@ -125,7 +141,7 @@ def test_new_rank_ids(spark, location):
     rows = jobs.append_rankings_with_ids(spark, location).collect()
     ids = sorted(r.rank_id for r in rows)
     assert ids == list(range(stored_max + 1, stored_max + 1 + len(rows)))
-    batch = FeedBatch(spark.read.parquet(f"{location}/feed_documents.parquet"))
+    batch = FeedBatch(decoded_documents(spark, location))
     order = {(r.document_id, r.item_pos): (r.fetched_at, r.document_id, r.item_pos)
              for r in batch.rows("competitor_rankings").select("document_id", "item_pos", "fetched_at").collect()}
     by_id = sorted(rows, key=lambda r: r.rank_id)
@@ -136,33 +152,35 @@ def test_new_rank_ids(spark, location):
 def test_upsert_by_key(spark, location):
     merged = {r.complex_id: r.complex_name for r in jobs.upsert_by_key(spark, location).collect()}
     stored = {r.complex_id: r.complex_name for r in spark.read.parquet(f"{location}/complexes.parquet").collect()}
-    latest = {r.complex_id: r.complex_name for r in
-              jobs.latest_by_key(spark, location).limit(0).collect()}
-    assert set(stored) <= set(merged)
-    assert latest == {}
+    rows = FeedBatch(decoded_documents(spark, location)).rows("complexes").where("complex_id IS NOT NULL").orderBy("_ord").collect()
+    assert merged == stored | {r.complex_id: r.complex_name for r in rows}
 
 
-def test_cache_follows_versions(spark, small, tmp_path):
-    store = TableStore(spark, str(tmp_path / "cached"), base=small)
-    first = store.cached("categories")
-    assert store.cached("categories") is first
-    assert first.count() == 0
-    jobs_docs = spark.read.parquet(f"{small}/feed_documents.parquet")
-    load_all(store, jobs_docs)
-    again = store.cached("categories")
-    assert again is not first and again.count() == 2
+def test_latest_by_key(spark, location):
+    rows = FeedBatch(decoded_documents(spark, location)).rows("competitions").where("competition_id IS NOT NULL").orderBy("_ord").collect()
+    got = jobs.latest_by_key(spark, location)
+    last = {r.competition_id: tuple(r[c] for c in got.columns) for r in rows}
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, last.values()))
+
+
+def test_appending_again_adds_nothing(spark, small, tmp_path):
+    target = copy_tables(spark, small, str(tmp_path / "tables"))
+    first = jobs.append_rankings_with_ids(spark, small, target)
+    assert [(r.rank_id, r.item_pos, r.points) for r in first.orderBy("rank_id").collect()] == [(1, 0, 900), (2, 1, 0), (3, 2, 850), (4, 3, 999)]
+    assert jobs.append_rankings_with_ids(spark, small, target).count() == 0
+    assert read_table(spark, target, "competitor_rankings").count() == 4
 
 
 def test_quarantine_mode_loads_good_rows(spark, small, tmp_path):
     from rallypoint.operators.feeds import RANKINGS_FEED
     from rallypoint.plans.loads import QUARANTINE, load_feed
-    store = TableStore(spark, str(tmp_path / "q"), base=small)
-    batch = FeedBatch(spark.read.parquet(f"{small}/feed_documents.parquet"))
-    load_feed(store, batch, RANKINGS_FEED, "q", on_violation=QUARANTINE)
-    ranks = store.read("competitor_rankings").collect()
+    load = Load(spark, copy_tables(spark, small, str(tmp_path / "tables")))
+    load_feed(load, FeedBatch(decoded_documents(spark, small)), [RANKINGS_FEED], on_violation=QUARANTINE)
+    load.finish()
+    ranks = load.read("competitor_rankings").collect()
     # the bad document's two items both break a rule, so only the good document's four rows load
     assert len(ranks) == 4
-    assert {r.competitor_id for r in store.read("competitors").collect()} == {"p1", "p2", "p3"}
+    assert {r.competitor_id for r in load.read("competitors").collect()} == {"p1", "p2", "p3"}
 
 
 def test_inherit_parent_id_option(spark, small):
@@ -185,8 +203,8 @@ def test_quarantine_keeps_good_rows_of_a_bad_document(spark, tmp_path):
     path = write_location(spark, str(tmp_path / "mixed"), [(1, "doubles_rankings", doc)])
     counts = {}
     for mode in (REJECT, QUARANTINE):
-        store = TableStore(spark, str(tmp_path / mode), base=path)
-        load_feed(store, FeedBatch(spark.read.parquet(f"{path}/feed_documents.parquet")), RANKINGS_FEED, mode,
-                  on_violation=mode)
-        counts[mode] = [r.competitor_id for r in store.read("competitor_rankings").collect()]
+        load = Load(spark, copy_tables(spark, path, str(tmp_path / mode)))
+        load_feed(load, FeedBatch(decoded_documents(spark, path)), [RANKINGS_FEED], on_violation=mode)
+        load.finish()
+        counts[mode] = [r.competitor_id for r in load.read("competitor_rankings").collect()]
     assert counts == {REJECT: [], QUARANTINE: ["p1"]}

@@ -6,8 +6,8 @@ import duckdb
 
 from rallypoint import jobs
 from rallypoint.plans.rankings import COMPETITOR_LATEST_RANKING_SQL
-from rallypoint.sources.tables import TableStore
-from rallypoint.streaming.jobs import FETCH_HEALTH_SQL, start_rankings_feed_load
+from rallypoint.sources.tables import copy_tables, read_table
+from rallypoint.streaming.jobs import FETCH_HEALTH_SQL, read_latest_ranking, start_latest_ranking, start_rankings_feed_load
 
 
 def rows(df):
@@ -39,19 +39,19 @@ def test_rankings_feed_stream_equals_batch(spark, location, tmp_path):
     groups = [ids[i:i + 5] for i in range(0, len(ids), 5)][::-1]
     for n, g in enumerate(groups + groups[:1]):
         docs.filter(docs.batch_id.isin(g)).coalesce(1).write.parquet(f"{src}/part={n:03d}")
-    store = TableStore(spark, str(tmp_path / "store"), base=location)
-    start_rankings_feed_load(spark, f"{src}/*", store, str(tmp_path / "checkpoint")).awaitTermination()
+    target = copy_tables(spark, location, str(tmp_path / "tables"))
+    start_rankings_feed_load(spark, f"{src}/*", target, str(tmp_path / "checkpoint"), max_files=3).awaitTermination()
     batch_rankings = jobs.load_rankings_feed(spark, location).drop("rank_id")
-    assert rows(store.read("competitor_rankings").drop("rank_id")) == rows(batch_rankings)
-    assert rows(store.read("competitors")) == rows(jobs.load_competitors_feed(spark, location))
-
-
-def test_replayed_micro_batch_keeps_the_table(spark, tmp_path):
-    from rallypoint.streaming.jobs import _upsert_into, read_versioned
-    write = _upsert_into(str(tmp_path / "latest"), ["id"])
-    write(spark.range(200_000).selectExpr("id", "0 AS v"), 0)
-    changed = spark.range(100_000, 300_000).selectExpr("id", "1 AS v")
-    write(changed, 1)
-    write(changed, 1)
-    got = read_versioned(spark, str(tmp_path / "latest"))
-    assert sorted(got.groupBy("v").count().collect()) == [(0, 100_000), (1, 200_000)]
+    assert rows(read_table(spark, target, "competitor_rankings").drop("rank_id")) == rows(batch_rankings)
+    assert rows(read_table(spark, target, "competitors")) == rows(jobs.load_competitors_feed(spark, location))
+
+
+def test_restarted_stream_ends_like_the_batch_job(spark, location, tmp_path):
+    source, checkpoint = tmp_path / "arrivals", str(tmp_path / "checkpoint")
+    competitors = read_table(spark, location, "competitors")
+    newest_first = read_table(spark, location, "competitor_rankings").orderBy("ranking_date", ascending=False)
+    half = newest_first.count() // 2
+    for number, rows_ in enumerate((newest_first.limit(half), newest_first.offset(half))):
+        rows_.coalesce(1).write.parquet(str(source / f"part={number}"))
+        start_latest_ranking(spark, f"{source}/*", competitors, checkpoint, max_files=1).awaitTermination()
+    assert rows(read_latest_ranking(spark, checkpoint)) == rows(jobs.competitor_latest_ranking(spark, location))
