@@ -348,6 +348,60 @@ def resume_load_after_stop(spark, location):
     return read_table(spark, target, "competitor_rankings")
 
 
+# history
+
+def _rankings_and_lists(spark, location):
+    return *_t(spark, location, "competitor_rankings"), spark.read.parquet(f"{location}/ranking_list_rows.parquet")
+
+
+def competitor_rank_history(spark, location):
+    from rallypoint.plans import history
+    return history.competitor_rank_history(*_rankings_and_lists(spark, location))
+
+
+def career_records(spark, location):
+    from rallypoint.plans import history
+    return history.career_records(*_rankings_and_lists(spark, location))
+
+
+def competitor_change_history(spark, location):
+    from rallypoint.plans import history
+    from rallypoint.plans.loads import FeedBatch
+    return history.competitor_change_history(FeedBatch(decoded_documents(spark, location)))
+
+
+def load_change_report(spark, location):
+    """Loads into a copy of the tables and compares it with them; the tables stay as they are."""
+    from rallypoint.plans import history
+    from rallypoint.plans.loads import FeedBatch, load_feed
+    names = ("categories", "competitions", "complexes", "venues", "competitors")
+    load = Load(spark, _new_location(spark, location, "dry-run"))
+    load_feed(load, FeedBatch(decoded_documents(spark, location)), tables=names)
+    load.finish()
+    return history.load_change_report(read_tables(spark, location, names), read_tables(spark, load.location, names))
+
+
+def rejected_documents_report(spark, location):
+    """What the loads of all feeds rejected, from the rows that they wrote about it."""
+    from rallypoint.plans import history
+    from rallypoint.plans.loads import FeedBatch, load_feed
+    load = Load(spark, _new_location(spark, location, "rejected-documents"))
+    load_feed(load, FeedBatch(decoded_documents(spark, location)))
+    load.finish()
+    return history.rejected_documents_report(load.written(
+        "rejected_rows", "table_name string, rule string, column_name string, document_id bigint, path string, value string"))
+
+
+def repair_ranking_history(spark, location, target=None):
+    """Writes the repaired tables, and the rows taken out as ``quarantined_rankings``, to a new location."""
+    from rallypoint.plans import history
+    rankings, competitors = _t(spark, location, "competitor_rankings", "competitors")
+    stay, out = history.repair_rankings(rankings, competitors)
+    target = target or new_run_dir(spark, "repaired-rankings")
+    copy_tables(spark, location, target, {"competitor_rankings": stay, "quarantined_rankings": out})
+    return read_table(spark, target, "competitor_rankings")
+
+
 # hierarchy
 
 def competition_tree_paths(spark, location):

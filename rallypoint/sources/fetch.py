@@ -18,9 +18,10 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-RESULT_SCHEMA = ("request_id bigint, feed string, url string, status_code int, attempts int, "
-                 "wait_seconds int, body string, error string")
+RESULT_SCHEMA = ("request_id bigint, batch_id bigint, feed string, url string, status_code int, attempts int, "
+                 "wait_seconds int, fetched_us bigint, body string, error string")
 
 _SECRET = re.compile(r"(?i)(api_key|apikey|key|token|password)=([^&\s]+)")
 
@@ -41,16 +42,20 @@ def http_get(url: str, timeout: float = 30.0) -> tuple[int, str]:
         return e.code, ""
 
 
-def fetch_one(url: str, transport: Callable[[str], tuple[int, str]], max_retries: int = 5,
+def fetch_one(url: str, transport: Callable[[str], tuple], max_retries: int = 5,
               sleep: Callable[[float], None] = time.sleep) -> dict:
-    """Apply the retry policy to one request."""
+    """Apply the retry policy to one request.
+
+    ``transport`` returns a status and a body, and may add the time of the response in microseconds.
+    """
     waited, status, error = 0, None, None
     for k in range(1, max_retries + 1):
         try:
-            status, body = transport(url)
+            status, body, *at = transport(url)
             error = None
             if status == 200:
-                return dict(status_code=200, attempts=k, wait_seconds=waited, body=body, error=None)
+                return dict(status_code=200, attempts=k, wait_seconds=waited, body=body, error=None,
+                            fetched_us=at[0] if at else time.time_ns() // 1000)
             wait = 5 * k if status in (429, 503) else 2 * k
             error = f"HTTP {status}"
         except Exception as e:  # a transport failure is retried like any other error
@@ -59,27 +64,43 @@ def fetch_one(url: str, transport: Callable[[str], tuple[int, str]], max_retries
         if k < max_retries:
             sleep(wait)
             waited += wait
-    return dict(status_code=status, attempts=max_retries, wait_seconds=waited, body=None, error=error)
+    return dict(status_code=status, attempts=max_retries, wait_seconds=waited, body=None, error=error, fetched_us=None)
 
 
-def fetch_feeds(requests: DataFrame, transport: Callable[[str], tuple[int, str]] | None = None,
+def fetch_feeds(requests: DataFrame, transport: Callable[[str], tuple] | None = None,
                 max_retries: int = 5, sleep: Callable[[float], None] = time.sleep,
-                concurrency: int | None = None) -> DataFrame:
-    """Fetch every request (columns request_id, feed, url); one result row per request."""
+                concurrency: int | None = None, address: str = "url") -> DataFrame:
+    """Fetch every request (columns request_id, batch_id, feed, url); one result row per request.
+
+    ``address`` names the column that ``transport`` gets, if it is not the URL. Write the result once
+    and pass it to ``fetched_documents``; rows without status 200 are the failed requests.
+    """
     transport = transport or http_get
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for r in batch.itertuples(index=False):
-                res = fetch_one(r.url, transport, max_retries, sleep)
-                out.append(dict(request_id=r.request_id, feed=r.feed, url=redact(r.url), **res))
+                res = fetch_one(r.address, transport, max_retries, sleep)
+                out.append(dict(request_id=r.request_id, batch_id=r.batch_id, feed=r.feed, url=redact(r.url), **res))
             yield pd.DataFrame(out, columns=[c.split()[0] for c in RESULT_SCHEMA.split(", ")])
 
-    src = requests.select("request_id", "feed", "url")
+    src = requests.select("request_id", "batch_id", "feed", "url", F.col(address).alias("address"))
     if concurrency:
         src = src.repartition(concurrency)
-    return src.mapInPandas(run, RESULT_SCHEMA)
+    results = src.mapInPandas(run, RESULT_SCHEMA)
+    return results.withColumn("fetched_at", F.timestamp_micros("fetched_us")).drop("fetched_us")
+
+
+def fetched_documents(results: DataFrame) -> DataFrame:
+    """The feed documents among fetch results, as the loads read them.
+
+    A document's id is its request's number followed by 32 bits of its text: fetching the same text
+    again gives the same id, so loading it again adds nothing. Request numbers may go up to 2^31.
+    """
+    text = F.crc32(F.coalesce(F.concat(F.lit("="), "body"), F.lit("")))
+    return results.where("status_code = 200").select(
+        F.shiftleft("request_id", 32).bitwiseOR(text).alias("document_id"), "request_id", "batch_id", "feed", "fetched_at", "body")
 
 
 def read_payload_files(spark, path: str, feed: str) -> DataFrame:
@@ -88,7 +109,6 @@ def read_payload_files(spark, path: str, feed: str) -> DataFrame:
     Files are read whole (``wholetext``); the body is kept as text so that the same
     parser handles files and fetched bodies.
     """
-    from pyspark.sql import functions as F
     raw = spark.read.option("wholetext", True).text(path).withColumn("_file", F.input_file_name())
     return raw.select(
         F.xxhash64("_file").alias("document_id"), F.lit(None).cast("bigint").alias("request_id"),

@@ -85,11 +85,14 @@ class Load:
         row.coalesce(1).write.mode("append").parquet(f"{self.location}/loads.parquet")
 
 
-def copy_tables(spark: SparkSession, source: str, location: str) -> str:
-    """Start a new location with the six tables of another one; returns the new location."""
+def copy_tables(spark: SparkSession, source: str, location: str, changed: dict[str, DataFrame] | None = None) -> str:
+    """Start a new location with the six tables of another one, or what they have changed to; returns the new location.
+
+    ``changed`` may hold further tables.
+    """
     load = Load(spark, location)
-    for name in TABLE_NAMES:
-        load.write(name, read_table(spark, source, name))
+    for name, rows in ({n: read_table(spark, source, n) for n in TABLE_NAMES} | (changed or {})).items():
+        load.write(name, rows)
     load.finish()
     return location
 
