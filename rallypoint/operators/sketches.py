@@ -1,6 +1,6 @@
 """Approximate distinct counts and quantiles of the rankings, with bounded state.
 
-The sketches (HyperLogLog++, Greenwald-Khanna) have a fixed size per group, so they
+The sketches (Theta, HyperLogLog++, Greenwald-Khanna) have a fixed size per group, so they
 combine map-side and never shuffle the raw values, however large a week is.
 """
 
@@ -9,25 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EXACT_UP_TO = 1000
+def approx_distinct_competitors_by_week(rankings: DataFrame, size: int = 14) -> DataFrame:
+    """Distinct competitors per ranking date, from one Theta sketch for each date.
 
-
-def approx_distinct_competitors_by_week(rankings: DataFrame, rsd: float = 0.01,
-                                        exact_up_to: int = EXACT_UP_TO) -> DataFrame:
-    """Distinct competitors per ranking date: a sketch estimate, exact for small dates.
-
-    With a 1% relative standard deviation, an estimate within 10% above the exact
-    threshold safely covers every date whose exact count is at or below it; those
-    dates (at most that many ids each) are counted exactly in a second, small pass.
+    A sketch keeps up to 2^``size`` hashes. So dates with fewer competitors are counted exactly, and
+    the standard error of larger ones is 1 / sqrt(2^``size``): 0.8% with 14.
     """
-    rows = rankings.filter(F.col("ranking_date").isNotNull() & F.col("competitor_id").isNotNull()).select(
-        "ranking_date", "competitor_id")
-    est = rows.groupBy("ranking_date").agg(F.approx_count_distinct("competitor_id", rsd).alias("est"))
-    small = est.filter(F.col("est") <= int(exact_up_to * 1.1)).select("ranking_date")
-    exact = (rows.join(small, "ranking_date", "left_semi").groupBy("ranking_date")
-             .agg(F.count_distinct("competitor_id").alias("exact")))
-    return est.join(exact, "ranking_date", "left").select(
-        "ranking_date", F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("competitors_estimate"))
+    rows = rankings.filter(F.col("ranking_date").isNotNull() & F.col("competitor_id").isNotNull())
+    return rows.groupBy("ranking_date").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("competitor_id", size)).cast("double").alias("competitors_estimate"))
 
 
 def approx_points_quantiles_by_week(rankings: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -20,14 +20,8 @@ def competitor_name_search(competitors: DataFrame, term: str = "emil") -> DataFr
 
 def venues_in_country_folded(venues: DataFrame, name: str = "Chile", code: str = "CHL") -> DataFrame:
     """Venues whose country name or code equals the parameter after folding."""
-    fname, fcode = fold_text(name), fold_text(code)
-    names = venues.select("country_name").distinct()
-    codes = venues.select("country_code").distinct()
-    good_names = names.filter(fold("country_name") == F.lit(fname))
-    good_codes = codes.filter(fold("country_code") == F.lit(fcode))
-    by_name = venues.join(good_names, "country_name", "left_semi")
-    by_code = venues.join(good_codes, "country_code", "left_semi")
-    return by_name.unionByName(by_code).dropDuplicates(["venue_id"]).select(VENUE_COLUMNS)
+    same = (fold("country_name") == fold_text(name)) | (fold("country_code") == fold_text(code))
+    return venues.filter(same).select(VENUE_COLUMNS)
 
 
 def country_analysis_folded(competitors: DataFrame, rankings: DataFrame) -> DataFrame:

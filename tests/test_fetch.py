@@ -39,9 +39,9 @@ def test_transport_error_is_retried_and_redacted():
 
 
 def test_fetch_job(spark):
-    rows = [(1, "competitions", "https://feeds.example/c.json?api_key=SECRET123"),
-            (2, "complexes", "https://feeds.example/x.json?api_key=SECRET123")]
-    requests = spark.createDataFrame(rows, "request_id bigint, feed string, url string")
+    rows = [(1, 7, "competitions", "https://feeds.example/c.json?api_key=SECRET123"),
+            (2, 7, "complexes", "https://feeds.example/x.json?api_key=SECRET123")]
+    requests = spark.createDataFrame(rows, "request_id bigint, batch_id bigint, feed string, url string")
 
     def transport(url):
         return (200, '{"categories": []}') if "c.json" in url else (500, "")
