@@ -208,3 +208,20 @@ def test_quarantine_keeps_good_rows_of_a_bad_document(spark, tmp_path):
         load.finish()
         counts[mode] = [r.competitor_id for r in load.read("competitor_rankings").collect()]
     assert counts == {REJECT: [], QUARANTINE: ["p1"]}
+
+
+def test_nested_items(spark, small):
+    nested = lambda df: sorted(tuple(r) for r in df.collect())
+    assert nested(jobs.explode_category_competitions(spark, small)) == [(1, 0, 0, "cat:1", "c1"), (1, 0, 1, "cat:1", "c2")]
+    assert nested(jobs.explode_complex_venues(spark, small)) == [
+        (2, 0, 0, "x1", "v1", "x1"), (2, 0, 1, "x1", "v2", "x1"), (2, 0, 2, "x1", "v3", None)]
+
+
+def test_create_missing_tables(spark, tmp_path):
+    place = str(tmp_path)
+    spark.createDataFrame([("c", "Cup")], TABLES["categories"].schema).write.parquet(f"{place}/categories.parquet")
+    columns = {"categories": 2, "competitions": 6, "complexes": 2, "venues": 7, "competitors": 5, "competitor_rankings": 7}
+    for again in (False, True):
+        report = {r.table_name: (r.existed, r.columns, r.rows) for r in jobs.create_missing_tables(spark, place).collect()}
+        assert report == {t: (again or t == "categories", n, int(t == "categories")) for t, n in columns.items()}
+    assert all(read_table(spark, place, t).schema == spec.schema for t, spec in TABLES.items())
