@@ -116,19 +116,17 @@ class Stepper(NamedTuple):
     table: np.ndarray
 
 
-_steppers: dict[int, Stepper] = {}
+_last: list[tuple[tuple, Stepper]] = []
 
 
 def stepper(parts: tuple) -> Stepper:
     """The dense form of a broadcast automaton; a worker keeps the last one."""
-    automaton = Automaton(*parts)
-    key = id(parts)
-    if key not in _steppers:
+    if not _last or _last[0][0] is not parts:
+        automaton = Automaton(*parts)
         table = np.full(len(automaton.fail) * 256, -1, np.int32)
         table[automaton.edges] = automaton.children
-        _steppers.clear()
-        _steppers[key] = Stepper(automaton, table)
-    return _steppers[key]
+        _last[:] = [(parts, Stepper(automaton, table))]
+    return _last[0][1]
 
 
 def _counts(column: pa.Array, step: Stepper) -> tuple[np.ndarray, np.ndarray]:
