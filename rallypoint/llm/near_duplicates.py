@@ -53,9 +53,10 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     )
     shared = stored(similar.shared_keys(keys.distinct()), "shared-bands")
     wanted = shared.select(F.col("id").alias("text_id")).distinct()
-    texts = source.select(F.xxhash64("text").alias("text_id"), "text").join(wanted, "text_id", "left_semi")
-    items = texts.dropDuplicates(["text_id"]).select(F.col("text_id").alias("id"), "text")
-    links, roots = similar.verified_links(shared, stored(items, "similar-candidates"), _same(weigh, similarity))
+    # copies are combined before they are moved, so a text that very many documents share makes no large task
+    texts = source.where("text IS NOT NULL").groupBy(F.xxhash64("text").alias("text_id")).agg(F.first("text").alias("text"))
+    items = texts.join(wanted, "text_id", "left_semi").select(F.col("text_id").alias("id"), "text")
+    links, roots = similar.verified_links(shared, stored(items, "similar-candidates"), weighted_shingles(weigh), similarity)
     return _classes(rows.select("id", "text_id"), links, roots).withColumnRenamed("id", id_col)
 
 
@@ -219,23 +220,11 @@ def weighted_samples(hashes: np.ndarray, weights: np.ndarray, first: np.ndarray)
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat, mask=pa.array(np.diff(first) == 0))
 
 
-def _same(weigh: Weights, similarity: float) -> similar.Same:
-    def same(left: pa.Array, right: pa.Array) -> np.ndarray:
-        return weighted_jaccard(left, right, weigh) >= similarity
+def weighted_shingles(weigh: Weights) -> similar.Sets:
+    """The sets of distinct shingles of texts, each weighted by its count times its document weight."""
 
-    return same
-
-
-def weighted_jaccard(left: pa.Array, right: pa.Array, weigh: Weights) -> np.ndarray:
-    """The weighted Jaccard similarity of each pair of texts; 0 where one has no words."""
-    sides = []
-    for column in (left, right):
+    def sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         hashes, counts, first = counted(column)
-        pair = np.repeat(np.arange(len(column)), np.diff(first))
-        sides.append((hashes ^ mix(pair.astype(np.uint64)), counts * weigh(hashes), pair))
-    (a, wa, pa_), (b, wb, pb) = sides
-    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    n = len(left)
-    common = np.bincount(pa_[i], np.minimum(wa[i], wb[j]), n)
-    total = np.bincount(pa_, wa, n) + np.bincount(pb, wb, n) - common
-    return np.divide(common, total, out=np.zeros(n), where=total > 0)
+        return hashes, counts * weigh(hashes), first
+
+    return sets

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rallypoint.llm import similar
 from rallypoint.llm.stored import stored, text_session
-from rallypoint.llm.words import mix, slices, span_hashes, text_bytes
+from rallypoint.llm.words import slices, span_hashes, text_bytes
 
 SIMILARITY = 0.8
 #: Characters of a shingle; a shorter line is one shingle. A line of 49 characters may have one changed.
@@ -36,13 +36,13 @@ def similar_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     every = source.select("id", "row", F.posexplode("lines").alias("line", "text")).withColumn("text", F.lower(F.trim("text", F.lit(_BLANK))))
     every = every.where("text <> ''").withColumn("line_id", F.xxhash64("text"))
     places = stored(every.select("id", "row", "line", "line_id"), "line-places")
-    keys = every.select("line_id", "text").mapInArrow(_signatures, "id long, signature array<int>, text string")
-    keys = keys.select("id", F.explode(similar.band_keys("signature", SAMPLES, BAND_ROWS)).alias("key")).distinct()
+    # signatures and keys are made once for each different line
+    lines = stored(every.groupBy(F.col("line_id").alias("id")).agg(F.first("text").alias("text")), "different-lines")
+    signed = stored(lines.mapInArrow(_signatures, "id long, signature array<int>"), "line-signatures")
+    keys = signed.select("id", F.explode(similar.band_keys("signature", SAMPLES, BAND_ROWS)).alias("key"))
     shared = stored(similar.shared_keys(keys), "line-bands")
-    wanted = shared.select(F.col("id").alias("line_id")).distinct()
-    items = every.select(F.col("line_id").alias("id"), "text").join(wanted.withColumnRenamed("line_id", "id"), "id", "left_semi")
-    items = stored(items.dropDuplicates(["id"]), "line-candidates")
-    _, roots = similar.verified_links(shared, items, lambda a, b: jaccard(a, b) >= similarity)
+    items = stored(lines.join(shared.select("id").distinct(), "id", "left_semi"), "line-candidates")
+    _, roots = similar.verified_links(shared, items, shingle_sets, similarity)
     roots = roots.select(F.col("id").alias("line_id"), "root")
 
     # the first place of each component, from the first places of its lines
@@ -87,18 +87,14 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 out[at:to, k] = np.minimum.reduceat(mixed, first[:-1]).view(np.int32)
         ends = np.arange(len(lines) + 1, dtype=np.int32) * SAMPLES
         signature = pa.ListArray.from_arrays(pa.array(ends), pa.array(out.ravel()))
-        yield pa.RecordBatch.from_arrays([batch.column("line_id"), signature, lines], ["id", "signature", "text"])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), signature], ["id", "signature"])
 
 
-def jaccard(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """The Jaccard similarity of the shingle sets of each pair of lines."""
-    sides = []
-    for column in (left, right):
-        hashes, first = _shingles(column)
-        line = np.repeat(np.arange(len(column)), np.diff(first))
-        keys, index = np.unique(hashes ^ mix(line.astype(np.uint64)), return_index=True)
-        sides.append((keys, line[index]))
-    (a, line_a), (b, line_b) = sides
-    _, common, _ = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    both, n = np.bincount(line_a[common], minlength=len(left)), len(left)
-    return both / np.maximum(np.bincount(line_a, minlength=n) + np.bincount(line_b, minlength=n) - both, 1)
+def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles of each line, weights of 1, and where each line's begin."""
+    hashes, first = _shingles(column)
+    line = np.repeat(np.arange(len(column)), np.diff(first))
+    order = np.lexsort((hashes, line))
+    hashes, line = hashes[order], line[order]
+    new = np.flatnonzero(np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])])[: len(hashes)])
+    return hashes[new], np.ones(len(new), np.float32), np.searchsorted(line[new], np.arange(len(column) + 1))

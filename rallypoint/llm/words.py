@@ -74,7 +74,11 @@ def text_bytes(column: pa.Array) -> Text:
 
 def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``size`` bytes of text each; a longer text stands alone."""
-    ends = text_bytes(column).offsets[1:]
+    return ranges(text_bytes(column).offsets[1:], size)
+
+
+def ranges(ends: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Row ranges of about ``size`` bytes each, for rows that end at the bytes ``ends``."""
     at = 0
     while at < len(ends):
         begin = ends[at - 1] if at else 0

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rallypoint.llm import decontamination, languages, mixing, near_duplicates, quality, secrets, sharding, similar_lines, token_counts
+from rallypoint.llm import decontamination, languages, mixing, near_duplicates, quality, secrets, sharding, similar, similar_lines, token_counts
 from rallypoint.llm.boosting import fit_trees
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string"
@@ -109,7 +109,7 @@ def test_fitted_rates_meet_marginals():
 
 def test_similar_lines(spark):
     line = "a made-up line that is long enough for one small change to leave it nearly as it was before, whatever it says, and however often it is read again"
-    assert similar_lines.jaccard(pa.array([line]), pa.array([line.replace("small", "tiny")]))[0] > 0.82
+    assert similar.jaccard(pa.array([line]), pa.array([line.replace("small", "tiny")]), similar_lines.shingle_sets)[0] > 0.82
     texts = [(1, f"{line}\nfirst"), (2, f"other\n {line.upper()}\n\n"), (3, line.replace("small", "tiny")), (4, None), (5, "")]
     got = {r["doc_id"]: (r["n_lines"], r["removed"]) for r in similar_lines.similar_lines(spark.createDataFrame(texts, "doc_id int, text string")).collect()}
     assert got == {1: (2, []), 2: (4, [1]), 3: (1, [0]), 4: (0, []), 5: (1, [])}
@@ -118,7 +118,7 @@ def test_similar_lines(spark):
 def test_short_lines_with_one_changed_letter():
     lines = ["a short line of sixty characters in which one letter differs", "короткая строка из шестидесяти букв, где одна буква не такая"]
     changed = [line[:30] + "x" + line[31:] for line in lines]
-    assert (similar_lines.jaccard(pa.array(lines), pa.array(changed)) >= similar_lines.SIMILARITY).all()
+    assert (similar.jaccard(pa.array(lines), pa.array(changed), similar_lines.shingle_sets) >= similar_lines.SIMILARITY).all()
 
 
 def test_languages(spark):
