@@ -22,6 +22,8 @@ from rallypoint.llm.words import mix, shingles, slices, text_bytes, words
 SIMILARITY = 0.8
 #: 16 bands of 4 values: two texts of similarity 0.8 share no band with a probability of 2 in 10,000.
 SAMPLES, BAND_ROWS = 64, 4
+#: In buckets of up to this many texts each two are compared at once.
+FEW = 16
 #: Shingles in fewer than this share of the documents all have the highest weight.
 RARE = 0.01
 #: Document frequencies are counted in this many cells. A cell holds 0.06% of the documents for
@@ -49,14 +51,14 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         "text-signatures",
     )
     keys = rows.where("signature IS NOT NULL").select(
-        F.col("text_id").alias("id"), F.explode(similar.band_keys("signature", SAMPLES, BAND_ROWS)).alias("key")
+        F.col("text_id").alias("id"), similar.sketch("signature", SAMPLES).alias("sketch"), F.explode(similar.band_keys("signature", SAMPLES, BAND_ROWS)).alias("key")
     )
     shared = stored(similar.shared_keys(keys.distinct()), "shared-bands")
     wanted = shared.select(F.col("id").alias("text_id")).distinct()
     # copies are combined before they are moved, so a text that very many documents share makes no large task
     texts = source.where("text IS NOT NULL").groupBy(F.xxhash64("text").alias("text_id")).agg(F.first("text").alias("text"))
     items = texts.join(wanted, "text_id", "left_semi").select(F.col("text_id").alias("id"), "text")
-    links, roots = similar.verified_links(shared, stored(items, "similar-candidates"), weighted_shingles(weigh), similarity)
+    links, roots = similar.verified_links(shared, stored(items, "similar-candidates"), weighted_shingles(weigh), similarity, FEW)
     return _classes(rows.select("id", "text_id"), links, roots).withColumnRenamed("id", id_col)
 
 

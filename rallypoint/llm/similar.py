@@ -18,10 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rallypoint.llm.components import components
+from rallypoint.llm.stored import stored
 from rallypoint.llm.words import mix, ranges, slices, text_bytes
 
-#: In buckets of up to this many texts each two are compared in the first round.
-FEW = 16
+#: Texts are compared when at most this many bits of their sketches differ. Two texts of similarity 0.8 differ in
+#: more with a probability below 1 in 10,000: 64 values differ in 6 bits on average, 32 values of two bits in 6.
+DIFFERENT_BITS = 18
 #: Bytes of text in a block; a task holds two blocks.
 BLOCK_BYTES = 4 << 20
 
@@ -34,38 +36,47 @@ def band_keys(signature: str, samples: int, rows: int) -> Column:
     return F.array(*(F.xxhash64(F.lit(k), F.slice(signature, k + 1, rows)) for k in range(0, samples - rows + 1, rows)))
 
 
+def sketch(signature: str, samples: int) -> Column:
+    """64 bits of a signature: an equal number of low bits of each value."""
+    bits = 64 // samples
+    place = F.lit((1 << bits) - 1).cast("long")
+    return F.aggregate(signature, F.lit(0).cast("long"), lambda bits_so_far, v: F.shiftleft(bits_so_far, bits).bitwiseOR(v.cast("long").bitwiseAND(place)))
+
+
 def shared_keys(keys: DataFrame) -> DataFrame:
-    """The rows (key, id) whose key several ids have, with the number of these ids."""
+    """The rows of ``keys`` (key, id, sketch) whose key several ids have, with the number of these ids."""
     size = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     return keys.join(size, "key")
 
 
-def hub_pairs(shared: DataFrame) -> DataFrame:
+def hub_pairs(shared: DataFrame, few: int) -> DataFrame:
     """Pairs (id, hub): every two texts of a small bucket, and the hub of a larger one with each other text.
 
     The hub is the text with the smallest hash, so the same text is the hub of many of its buckets.
     """
     place = F.struct(F.xxhash64("id"), "id")
-    first = shared.where(F.col("size") > FEW).groupBy("key").agg(F.min(place)["id"].alias("hub"))
-    hub = first.union(shared.where(F.col("size") <= FEW).select("key", F.col("id").alias("hub")))
-    pairs = shared.join(hub, "key").where("id <> hub")
+    first = shared.where(F.col("size") > few).groupBy("key").agg(F.min_by(F.struct("id", "sketch"), place).alias("hub"))
+    hub = first.union(shared.where(F.col("size") <= few).select("key", F.struct("id", "sketch"))).select("key", F.col("hub.id").alias("hub"), F.col("hub.sketch").alias("other"))
+    pairs = shared.join(hub, "key").where((F.col("id") != F.col("hub")) & (F.bit_count(F.col("sketch").bitwiseXOR(F.col("other"))) <= DIFFERENT_BITS))
     return pairs.select(F.least("id", "hub").alias("id"), F.greatest("id", "hub").alias("hub")).distinct()
 
 
-def verified_links(shared: DataFrame, items: DataFrame, sets: Sets, similarity: float) -> tuple[DataFrame, DataFrame]:
+def verified_links(shared: DataFrame, items: DataFrame, sets: Sets, similarity: float, few: int) -> tuple[DataFrame, DataFrame]:
     """Links (a, b) between ids whose texts have a weighted Jaccard similarity of ``similarity``
     or more, and the ``components`` that they form.
 
-    ``shared`` has the buckets, from ``shared_keys``; ``items`` the id and text of every id in them.
+    ``shared`` has the buckets, from ``shared_keys``; ``items`` the id and text of every id in them. In buckets
+    of up to ``few`` texts each two are compared as rows, in larger ones within tasks.
     """
     hub = items.select(F.col("id").alias("hub"), F.col("text").alias("hub_text"))
-    pairs = hub_pairs(shared).join(items, "id").join(hub, "hub")
+    # a stored table has a known size, so few pairs are sent to the texts and not the texts to them
+    pairs = stored(hub_pairs(shared, few), "similar-pairs").join(items, "id").join(hub, "hub")
     links = pairs.mapInArrow(_judge(sets, similarity), "a long, b long").checkpoint()
     roots = components(links)
 
-    left = shared.where(F.col("size") > FEW).select("key", "id").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    left = shared.where(F.col("size") > few).select("key", "id").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     split = left.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    left = left.join(split.select("key"), "key", "left_semi").checkpoint()
+    left = stored(left.join(split.select("key"), "key", "left_semi"), "split-buckets")
     if left.isEmpty():
         return links, roots
     more = _blocks(left, items).groupBy("key", "one", "two").applyInArrow(_compare(sets, similarity), "a long, b long").checkpoint()

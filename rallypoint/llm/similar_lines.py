@@ -18,6 +18,8 @@ SIMILARITY = 0.8
 SHINGLE = 5
 #: Ten bands of 3 values: two lines of similarity 0.8 share no band with a probability of 8 in 10,000.
 SAMPLES, BAND_ROWS = 32, 3
+#: In buckets of up to this many lines each two are compared at once.
+FEW = 64
 _BLANK = " \t\r\x0b\x0c"
 
 
@@ -34,15 +36,15 @@ def similar_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     text_session(documents)
     source = documents.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.split(text_col, "\n").alias("lines"))
     every = source.select("id", "row", F.posexplode("lines").alias("line", "text")).withColumn("text", F.lower(F.trim("text", F.lit(_BLANK))))
-    every = every.where("text <> ''").withColumn("line_id", F.xxhash64("text"))
-    places = stored(every.select("id", "row", "line", "line_id"), "line-places")
+    every = stored(every.where("text <> ''").withColumn("line_id", F.xxhash64("text")), "lines")
+    places = every.select("id", "row", "line", "line_id")
     # signatures and keys are made once for each different line
     lines = stored(every.groupBy(F.col("line_id").alias("id")).agg(F.first("text").alias("text")), "different-lines")
-    signed = stored(lines.mapInArrow(_signatures, "id long, signature array<int>"), "line-signatures")
-    keys = signed.select("id", F.explode(similar.band_keys("signature", SAMPLES, BAND_ROWS)).alias("key"))
+    signed = lines.mapInArrow(_signatures, "id long, signature array<int>")
+    keys = signed.select("id", similar.sketch("signature", SAMPLES).alias("sketch"), F.explode(similar.band_keys("signature", SAMPLES, BAND_ROWS)).alias("key"))
+    keys = stored(keys, "line-keys")
     shared = stored(similar.shared_keys(keys), "line-bands")
-    items = stored(lines.join(shared.select("id").distinct(), "id", "left_semi"), "line-candidates")
-    _, roots = similar.verified_links(shared, items, shingle_sets, similarity)
+    _, roots = similar.verified_links(shared, lines, shingle_sets, similarity, FEW)
     roots = roots.select(F.col("id").alias("line_id"), "root")
 
     # the first place of each component, from the first places of its lines
