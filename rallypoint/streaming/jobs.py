@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rallypoint.operators.feeds import RANKINGS_FEED, parse_documents
 from rallypoint.plans.loads import FeedBatch, load_feed
 from rallypoint.schemas import FEED_DOCUMENTS, FETCH_ATTEMPTS, TABLES
-from rallypoint.session import kept
+from rallypoint.session import new_run_dir, write_documents
 from rallypoint.sources.tables import Load
 
 FETCH_HEALTH_SQL = """
@@ -87,8 +87,10 @@ def _apply_rankings_documents(location: str):
     def apply(documents: DataFrame, epoch_id: int) -> None:
         if documents.isEmpty():
             return
-        load = Load(documents.sparkSession, location)
-        batch = FeedBatch(kept(parse_documents(documents).drop("body"), "decoded-batch"))
+        spark = documents.sparkSession
+        load, decoded = Load(spark, location), new_run_dir(spark, "decoded-batch")
+        write_documents(parse_documents(documents).drop("body"), decoded)
+        batch = FeedBatch(spark.read.parquet(decoded))
         load_feed(load, batch, [RANKINGS_FEED], by_write_order=True)
         load.finish()
 

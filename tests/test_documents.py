@@ -6,7 +6,10 @@ import json
 import pyarrow.parquet as pq
 
 from rallypoint.schemas import FEED_DOCUMENTS
+from rallypoint.session import shared_dir
 from rallypoint.sources import documents
+from rallypoint.sources.tables import copy_tables
+from rallypoint.streaming.jobs import start_rankings_feed_load
 
 
 def made_up_documents(spark, n):
@@ -31,3 +34,14 @@ def test_decoded_documents_have_small_row_groups(spark, tmp_path):
     assert max(g.num_rows for g in groups) <= 110
     assert sum(g.num_rows for g in groups) == 1600
     assert json.loads(decoded.where("document_id = 7").selectExpr("to_json(doc) AS d").first().d)["rankings"][499]["rank"] == 500
+
+
+def test_a_stream_decodes_into_small_row_groups(spark, tmp_path, data_root):
+    made_up_documents(spark, 400).coalesce(1).write.parquet(f"{tmp_path}/arrivals/part=0")
+    runs = f"{shared_dir(spark).removeprefix('file:')}/runs"
+    before = set(glob.glob(f"{runs}/decoded-batch-*"))
+    target = copy_tables(spark, f"{data_root}/sf0.001", f"{tmp_path}/tables")
+    start_rankings_feed_load(spark, f"{tmp_path}/arrivals/*", target, f"{tmp_path}/checkpoint").awaitTermination()
+    (decoded,) = set(glob.glob(f"{runs}/decoded-batch-*")) - before
+    groups = row_groups(decoded)
+    assert max(g.num_rows for g in groups) <= 110 and sum(g.num_rows for g in groups) == 400
