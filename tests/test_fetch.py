@@ -1,8 +1,9 @@
 """The fetch job's retry policy, with a made-up transport and no network."""
 
+import pandas as pd
 import pytest
 
-from rallypoint.sources.fetch import fetch_feeds, fetch_one, redact
+from rallypoint.sources.fetch import HELD_CHARS, fetch_batches, fetch_feeds, fetch_one, redact
 
 
 def scripted(statuses):
@@ -52,6 +53,14 @@ def test_fetch_job(spark):
     assert all("SECRET123" not in (r.url + (r.error or "")) for r in out.values())
 
 
+def test_large_texts_are_passed_on_before_the_next_request():
+    requests = pd.DataFrame({"request_id": range(5), "batch_id": 7, "feed": "competitions", "url": "u", "address": "u"})
+    calls = []
+    results = fetch_batches(iter([requests]), lambda url: calls.append(url) or (200, "x" * (HELD_CHARS // 2)), 5, None)
+    assert len(next(results)) == len(calls) == 2
+    assert [len(rest) for rest in results] == [2, 1]
+
+
 @pytest.mark.parametrize("text", ["a?api_key=x&b=1", "token=abc"])
 def test_redact(text):
     assert "=***" in redact(text)
