@@ -98,6 +98,12 @@ def test_repair(t):
     assert anyhow(again) == anyhow(stay) and nothing.count() == 0
 
 
+def test_repair_reads_marked_rows(t):
+    """Both results come from rows that are marked and written once; neither moves the rankings again."""
+    for result in history.repair_rankings(t["competitor_rankings"], t["competitors"]):
+        assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rank_history_and_records(spark):
     week = lambda n: dt.date(2026, 1, 5) + dt.timedelta(weeks=n)
     # (rank_id, competitor, week, list, place, points); c holds the place in the week that p misses
