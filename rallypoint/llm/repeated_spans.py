@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rallypoint.llm.stored import partitioned, stored, text_session
@@ -48,29 +48,28 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     source = source.withColumn("text_id", F.xxhash64("text"))
     texts = partitioned(source.groupBy("text_id").agg(F.min("id").alias("first_id"), F.first("text").alias("text")), "text_id", "repeat-texts")
     marked = spark.sparkContext.broadcast(_repeated_anchors(texts.select("text")))
-    columns = f"first_id {kind}, text_id long, place int, low int, high int, anchor long, around long, left long, right long, bytes binary"
+    columns = f"first_id {kind}, text_id long, place int, low int, high int, anchor long, around long, left long, right long"
     places = stored(texts.mapInArrow(_candidates(marked), columns), "repeat-places")
 
     # of equal surroundings all but the first place are repeats throughout
-    order = F.struct("first_id", "text_id", "place")
-    heads = stored(places.groupBy("anchor", "around").agg(F.min(order).alias("head"), F.min("left").alias("left"), F.min("right").alias("right")), "repeat-heads")
-    later = places.drop("bytes", "left", "right").join(heads.drop("left", "right"), ["anchor", "around"]).where(order > F.col("head"))
+    order = F.struct("first_id", "text_id", "place", "low", "high")
+    heads = stored(places.groupBy("anchor", "around").agg(F.min(order).alias("head"), F.min("left").alias("left"), F.min("right").alias("right"), F.count("*").alias("n")), "repeat-heads")
+    several = heads.where("n > 1").select("anchor", "around", "head")
+    later = places.drop("left", "right").join(several, ["anchor", "around"]).where(order > F.col("head"))
     spans = later.selectExpr("text_id", "low AS begin", f"high + {LENGTH} AS end")
 
     # surroundings that differ may still share windows, on the side where the bytes next to the anchor repeat
     sides = [(-_REACH, -_SIDE, "left"), (1 - _SIDE, 0, "right")]
     sides = F.array(*(F.struct(F.lit(a).alias("from"), F.lit(b).alias("to"), F.col(c).alias("side")) for a, b, c in sides))
-    sides = heads.select("head.text_id", "head.place", F.inline(sides))
+    sides = heads.select("head.*", F.inline(sides))
+    span = F.struct(F.greatest("low", F.expr("place + from")).alias("low"), F.least("high", F.expr("place + to")).alias("high"))
+    sides = sides.select("text_id", "from", "side", span.alias("range")).where("range.low <= range.high")
     several = sides.groupBy("from", "side").agg(F.count("*").alias("n")).where("n > 1")
-    several = sides.join(several, ["from", "side"]).select("text_id", "place", "from", "to")
-    windows = places.select("first_id", "text_id", "place", "low", "high", "bytes").join(several, ["text_id", "place"])
-    windows = windows.withColumns({"low": F.greatest("low", F.expr("place + from")), "high": F.least("high", F.expr("place + to"))}).where("low <= high")
-    windows = windows.select("first_id", "text_id", "place", "low", "high", "bytes")
-    windows = windows.mapInArrow(_windows, f"first_id {kind}, text_id long, begin int, head long, tail long")
-    windows = stored(windows, "repeat-windows")
-    order = F.struct("first_id", "text_id", "begin")
-    firsts = windows.groupBy("head", "tail").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
-    single = windows.join(firsts, ["head", "tail"]).where(order > F.col("first")).selectExpr("text_id", "begin", f"begin + {LENGTH} AS end")
+    several = sides.join(several, ["from", "side"]).groupBy("text_id").agg(F.collect_list("range").alias("ranges"))
+    unsure = texts.join(stored(several, "repeat-ranges"), "text_id").select("first_id", "text_id", "text", "ranges")
+    windows = unsure.mapInArrow(_windows, f"first_id {kind}, text_id long, begin int, head long, tail long")
+    equal = Window.partitionBy("head", "tail").orderBy("first_id", "text_id", "begin")
+    single = windows.withColumn("n", F.row_number().over(equal)).where("n > 1").selectExpr("text_id", "begin", f"begin + {LENGTH} AS end")
 
     runs = spans.union(single).groupBy("text_id").agg(F.collect_list(F.struct("begin", "end")).alias("runs"))
     columns = f"id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
@@ -170,29 +169,31 @@ def _candidates(marked) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
                 around = mix(span_hashes(text, start, end) + (place - start).astype(np.uint64)) if len(place) else hashes
                 left = span_hashes(text, np.maximum(place - _SIDE, base), place + ANCHOR)
                 right = span_hashes(text, place, np.minimum(place + ANCHOR + _SIDE, text.offsets[owner + 1]))
-                raw = text.data.tobytes()
                 arrays = [
                     batch.column("first_id").take(pa.array(at + owner)), pa.array(ids[at + owner]), *(pa.array((x - base).astype(np.int32)) for x in (place, low, high)),
                     *(pa.array(x.view(np.int64)) for x in (hashes, around, left, right)),
-                    pa.array([raw[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)], pa.binary()),
                 ]
-                yield pa.RecordBatch.from_arrays(arrays, ["first_id", "text_id", "place", "low", "high", "anchor", "around", "left", "right", "bytes"])
+                yield pa.RecordBatch.from_arrays(arrays, ["first_id", "text_id", "place", "low", "high", "anchor", "around", "left", "right"])
 
     return run
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows in the ranges of each text, with the hashes of their first and last bytes."""
     for batch in batches:
-        text = text_bytes(batch.column("bytes"))
-        place, low, high = (batch.column(c).to_numpy().astype(np.int64) for c in ("place", "low", "high"))
-        count = high - low + 1
-        row = np.repeat(np.arange(len(place)), count)
-        begin = low[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-        at = text.offsets[row] + begin - np.maximum(place - _REACH, 0)[row]
-        head, tail = span_hashes(text, at, at + HALF), span_hashes(text, at + LENGTH - HALF, at + LENGTH)
-        arrays = [batch.column(c).take(pa.array(row)) for c in ("first_id", "text_id")]
-        arrays += [pa.array(begin.astype(np.int32)), pa.array(head.view(np.int64)), pa.array(tail.view(np.int64))]
-        yield pa.RecordBatch.from_arrays(arrays, ["first_id", "text_id", "begin", "head", "tail"])
+        column, lists = batch.column("text"), batch.column("ranges")
+        for at, to in slices(column, 1 << 19):
+            text, part = text_bytes(column.slice(at, to - at)), lists.slice(at, to - at)
+            owner = np.repeat(np.arange(to - at), part.value_lengths().to_numpy())
+            low, high = (x.to_numpy().astype(np.int64) for x in part.flatten().flatten())
+            count = high - low + 1
+            row = np.repeat(owner, count)
+            begin = np.repeat(low - np.cumsum(count) + count, count) + np.arange(len(row))
+            place = text.offsets[row] + begin
+            head, tail = span_hashes(text, place, place + HALF), span_hashes(text, place + LENGTH - HALF, place + LENGTH)
+            arrays = [batch.column(c).take(pa.array(at + row)) for c in ("first_id", "text_id")]
+            arrays += [pa.array(begin.astype(np.int32)), pa.array(head.view(np.int64)), pa.array(tail.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(arrays, ["first_id", "text_id", "begin", "head", "tail"])
 
 
 def _remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

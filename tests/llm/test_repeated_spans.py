@@ -5,7 +5,9 @@ import random
 
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from rallypoint.llm import repeated_spans
 from rallypoint.llm.repeated_spans import LENGTH, remove_repeats
+from rallypoint.llm.stored import stored
 
 SCHEMA = StructType([StructField("doc_id", LongType()), StructField("text", StringType()), StructField("kept", StringType())])
 
@@ -54,3 +56,21 @@ def test_repeated_rows_keep_one_and_empty_table(spark):
     frame = spark.createDataFrame([(1, text, ""), (1, text, ""), (None, text, "")], SCHEMA)
     assert sorted(r["n_removed"] == r["n_bytes"] for r in remove_repeats(frame).collect()) == [False, True, True]
     assert remove_repeats(frame.limit(0)).count() == 0
+
+
+def test_writes_few_rows_for_edited_copies(spark, monkeypatch):
+    """Made-up copies with an edit each: tables on disk hold places and ranges, not each 100-byte string."""
+    draw, sizes = random.Random(7), {}
+    base = "".join(draw.choice("abcdefgh ") for _ in range(3000))
+    rows = [(i, base[: 90 * i] + f"<{i}>" + base[90 * i + 3 :], "") for i in range(1, 30)]
+
+    def noted(df, label):
+        out = stored(df, label)
+        sizes[label] = out.count()
+        return out
+
+    monkeypatch.setattr(repeated_spans, "stored", noted)
+    found = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == direct([r[:2] for r in rows])
+    places = sizes.pop("repeat-places")
+    assert all(n <= places for n in sizes.values()), sizes
