@@ -4,9 +4,10 @@ import glob
 import json
 
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from rallypoint.schemas import FEED_DOCUMENTS
-from rallypoint.session import shared_dir
+from rallypoint.session import configure, shared_dir, write_documents
 from rallypoint.sources import documents
 from rallypoint.sources.tables import copy_tables
 from rallypoint.streaming.jobs import start_rankings_feed_load
@@ -45,3 +46,18 @@ def test_a_stream_decodes_into_small_row_groups(spark, tmp_path, data_root):
     (decoded,) = set(glob.glob(f"{runs}/decoded-batch-*")) - before
     groups = row_groups(decoded)
     assert max(g.num_rows for g in groups) <= 110 and sum(g.num_rows for g in groups) == 400
+
+
+def test_documents_are_read_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    """Whatever row groups the files have; the session's own setting comes back afterwards."""
+    setting, seen, write = "spark.sql.parquet.columnarReaderBatchSize", [], DataFrameWriter.parquet
+
+    def noted(writer, path):
+        seen.append(int(spark.conf.get(setting)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    before = configure(spark).conf.get(setting)
+    write_documents(made_up_documents(spark, 3), f"{tmp_path}/documents")
+    assert seen[0] <= 64 and spark.conf.get(setting) == before
+    assert spark.read.parquet(f"{tmp_path}/documents").count() == 3
