@@ -56,7 +56,7 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     heads = stored(places.groupBy("anchor", "around").agg(F.min(order).alias("head"), F.min("left").alias("left"), F.min("right").alias("right"), F.count("*").alias("n")), "repeat-heads")
     several = heads.where("n > 1").select("anchor", "around", "head")
     later = places.drop("left", "right").join(several, ["anchor", "around"]).where(order > F.col("head"))
-    spans = later.selectExpr("text_id", "low AS begin", f"high + {LENGTH} AS end")
+    spans = stored(later.groupBy("text_id").agg(F.collect_list("low").alias("begins"), F.collect_list(F.col("high") + LENGTH).alias("ends")), "repeat-spans")
 
     # surroundings that differ may still share windows, on the side where the bytes next to the anchor repeat
     sides = [(-_REACH, -_SIDE, "left"), (1 - _SIDE, 0, "right")]
@@ -69,11 +69,12 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     unsure = texts.join(stored(several, "repeat-ranges"), "text_id").select("first_id", "text_id", "text", "ranges")
     windows = unsure.mapInArrow(_windows, f"first_id {kind}, text_id long, begin int, head long, tail long")
     equal = Window.partitionBy("head", "tail").orderBy("first_id", "text_id", "begin")
-    single = windows.withColumn("n", F.row_number().over(equal)).where("n > 1").selectExpr("text_id", "begin", f"begin + {LENGTH} AS end")
+    single = windows.withColumn("n", F.row_number().over(equal)).where("n > 1")
 
-    runs = spans.union(single).groupBy("text_id").agg(F.collect_list(F.struct("begin", "end")).alias("runs"))
+    single = stored(single.groupBy("text_id").agg(F.collect_list("begin").alias("windows")), "repeat-windows")
     columns = f"id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-    firsts = texts.join(runs, "text_id", "left").select(F.col("first_id").alias("id"), "text", "runs").mapInArrow(_remaining, columns)
+    firsts = texts.join(spans, "text_id", "left").join(single, "text_id", "left")
+    firsts = firsts.select(F.col("first_id").alias("id"), "text", "begins", "ends", "windows").mapInArrow(_remaining, columns)
     return firsts.union(_copies(source, texts.select("text_id", "first_id"))).withColumnRenamed("id", id_col)
 
 
@@ -128,7 +129,7 @@ def _repeated_anchors(texts: DataFrame) -> np.ndarray:
     parts = repeated.select(part, "anchor").groupBy("part").applyInArrow(_mark, "part int, bits binary")
     size = (1 << TABLE_BITS) // 8 // TABLE_PARTS
     table = np.zeros(size * TABLE_PARTS, np.uint8)
-    for row in parts.toLocalIterator():
+    for row in stored(parts, "repeated-anchors").toLocalIterator():
         table[row["part"] * size :][:size] = np.frombuffer(row["bits"], np.uint8)
     return table
 
@@ -197,19 +198,24 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text without the bytes from its ``begins`` to its ``ends``, and without its ``windows``."""
     for batch in batches:
-        out = []
-        for text, runs in zip(batch.column("text"), batch.column("runs"), strict=True):
-            data = text.as_buffer().to_pybytes()
-            kept, at, spans = [], 0, 0
-            for begin, end in sorted((r["begin"], r["end"]) for r in runs.as_py() or []):
-                if begin > at or not spans:
-                    kept.append(data[at:begin])
-                    spans += 1
-                at = max(at, end)
-            kept = b"".join([*kept, data[at:]])
-            out.append((len(data), len(data) - len(kept), spans, kept))
-        size, removed, spans, kept = zip(*out, strict=True) if out else ((),) * 4
-        arrays = [batch.column("id"), *(pa.array(x, pa.int64()) for x in (size, removed, spans))]
-        arrays += [pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string()), pa.array(kept, pa.binary())]
-        yield pa.RecordBatch.from_arrays(arrays, ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+        for at, to in slices(batch.column("text")):
+            part = batch.slice(at, to - at)
+            text = text_bytes(part.column("text"))
+            # how many of the repeats begin at each byte, less those that end there
+            change = np.zeros(len(text.data) + 1, np.int64)
+            for name, step, shift in (("begins", 1, 0), ("ends", -1, 0), ("windows", 1, 0), ("windows", -1, LENGTH)):
+                lists = part.column(name)
+                base = np.repeat(text.offsets[:-1], lists.value_lengths().fill_null(0).to_numpy())
+                change += step * np.bincount(base + lists.flatten().to_numpy() + shift, minlength=len(change))
+            gone = np.cumsum(change[:-1]) > 0
+            first = gone & ~np.concatenate([[False], gone])[:-1]
+            begin = text.offsets[text.offsets < len(gone)]
+            first[begin] = gone[begin]
+            removed, spans = (np.concatenate([[0], np.cumsum(x)])[text.offsets] for x in (gone, first))
+            data, ends = text.data[~gone].tobytes(), (text.offsets - removed).astype(np.int32)
+            kept = pa.Array.from_buffers(pa.binary(), to - at, [None, pa.py_buffer(ends), pa.py_buffer(data)])
+            hashes = [hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+            arrays = [part.column("id"), *(pa.array(np.diff(x)) for x in (text.offsets, removed, spans)), pa.array(hashes, pa.string()), kept]
+            yield pa.RecordBatch.from_arrays(arrays, ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
