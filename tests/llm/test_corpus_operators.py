@@ -107,6 +107,19 @@ def test_fitted_rates_meet_marginals():
     assert fitted[lang == "en"].sum() == pytest.approx(36, rel=1e-3) and fitted[source == "a"].sum() == pytest.approx(30, rel=1e-3)
 
 
+def test_lines_of_one_language_share_few_keys():
+    # made-up lines of common syllables: alike in their shingles, but never similar
+    draw = random.Random(4)
+    syllables = ["th", "on", "er", "an", "re", "he", "in", "ed", "nd", "ha", "at", "en", "es", "of ", "the ", "and ", "a ", "is ", "to ", "was "]
+    lines = ["".join(draw.choices(syllables, k=120)) for _ in range(3000)]
+    _, count = np.unique(similar_lines.band_keys(pa.array(lines)), return_counts=True)
+    assert (count * (count - 1) // 2).sum() < len(lines)
+    # one changed character in 49 leaves a key in common
+    changed = [line[:24] + "#" + line[25:49] for line in lines]
+    same = similar_lines.band_keys(pa.array([line[:49] for line in lines])) == similar_lines.band_keys(pa.array(changed))
+    assert same.any(1).mean() > 0.995
+
+
 def test_similar_lines(spark):
     line = "a made-up line that is long enough for one small change to leave it nearly as it was before, whatever it says, and however often it is read again"
     assert similar.jaccard(pa.array([line]), pa.array([line.replace("small", "tiny")]), similar_lines.shingle_sets)[0] > 0.82
